@@ -1,0 +1,28 @@
+"""Each registry query agrees with its DuckDB reference statement on the sample tables."""
+
+import pytest
+
+from tests.helpers import assert_same_rows, duck
+from trialscope.plans import prepare
+
+CASES = [
+    (prepare.export_row_count, prepare.EXPORT_ROW_COUNT_SQL),
+    (prepare.export_preview, prepare.EXPORT_PREVIEW_SQL),
+    (prepare.partial_date_parse, prepare.PARTIAL_DATE_PARSE_SQL),
+    (prepare.null_profile_query, prepare.NULL_PROFILE_SQL),
+    (prepare.null_share_profile, prepare.NULL_SHARE_PROFILE_SQL),
+    (prepare.date_format_conformance, prepare.DATE_FORMAT_CONFORMANCE_SQL),
+    (prepare.date_conformance_all_columns, prepare.DATE_CONFORMANCE_ALL_COLUMNS_SQL),
+    (prepare.enrollment_parse_failures, prepare.ENROLLMENT_PARSE_FAILURES_SQL),
+    (prepare.date_parse_failures, prepare.DATE_PARSE_FAILURES_SQL),
+]
+
+
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def folder(request, data_root):
+    return f"{data_root}/{request.param}"
+
+
+@pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
+def test_matches_reference(spark, folder, query, sql):
+    assert_same_rows(query(spark, folder), duck(folder), sql)
