@@ -3,7 +3,7 @@
 import pytest
 
 from tests.helpers import assert_same_rows, duck
-from trialscope.plans import prepare
+from trialscope.plans import categories, conditions, prepare
 
 CASES = [
     (prepare.export_row_count, prepare.EXPORT_ROW_COUNT_SQL),
@@ -15,6 +15,32 @@ CASES = [
     (prepare.date_conformance_all_columns, prepare.DATE_CONFORMANCE_ALL_COLUMNS_SQL),
     (prepare.enrollment_parse_failures, prepare.ENROLLMENT_PARSE_FAILURES_SQL),
     (prepare.date_parse_failures, prepare.DATE_PARSE_FAILURES_SQL),
+    (categories.study_type_frequency, categories.STUDY_TYPE_FREQUENCY_SQL),
+    (categories.study_type_share, categories.STUDY_TYPE_SHARE_SQL),
+    (categories.study_status_frequency, categories.STUDY_STATUS_FREQUENCY_SQL),
+    (categories.sponsor_frequency, categories.SPONSOR_FREQUENCY_SQL),
+    (categories.phase_item_frequency, categories.PHASE_ITEM_FREQUENCY_SQL),
+    (categories.intervention_type_frequency, categories.INTERVENTION_TYPE_FREQUENCY_SQL),
+    (categories.top_interventions, categories.TOP_INTERVENTIONS_SQL),
+    (categories.top_location_countries, categories.TOP_LOCATION_COUNTRIES_SQL),
+    (categories.sites_per_trial_distribution, categories.SITES_PER_TRIAL_DISTRIBUTION_SQL),
+    (categories.enrollment_by_study_type, categories.ENROLLMENT_BY_STUDY_TYPE_SQL),
+    (categories.completion_year_by_status, categories.COMPLETION_YEAR_BY_STATUS_SQL),
+    (categories.start_year_trend, categories.START_YEAR_TREND_SQL),
+    (categories.first_posted_year_trend, categories.FIRST_POSTED_YEAR_TREND_SQL),
+    (categories.export_capture_lag, categories.EXPORT_CAPTURE_LAG_SQL),
+    (conditions.condition_items, conditions.CONDITION_ITEMS_SQL),
+    (conditions.top_conditions, conditions.TOP_CONDITIONS_SQL),
+    (conditions.top_conditions_normalized, conditions.TOP_CONDITIONS_NORMALIZED_SQL),
+    (conditions.top_conditions_by_study_type, conditions.TOP_CONDITIONS_BY_STUDY_TYPE_SQL),
+    (conditions.top_conditions_by_trials, conditions.TOP_CONDITIONS_BY_TRIALS_SQL),
+    (conditions.condition_pair_frequency, conditions.CONDITION_PAIR_FREQUENCY_SQL),
+    (conditions.conditions_per_trial_distribution, conditions.CONDITIONS_PER_TRIAL_DISTRIBUTION_SQL),
+    (conditions.condition_case_variants, conditions.CONDITION_CASE_VARIANTS_SQL),
+    (conditions.canonical_condition_top, conditions.CANONICAL_CONDITION_TOP_SQL),
+    (conditions.condition_category_frequency, conditions.CONDITION_CATEGORY_FREQUENCY_SQL),
+    (conditions.canonical_conditions_by_start_year, conditions.CANONICAL_CONDITIONS_BY_START_YEAR_SQL),
+    (conditions.sponsor_top_conditions, conditions.SPONSOR_TOP_CONDITIONS_SQL),
 ]
 
 
