@@ -3,7 +3,7 @@
 import pytest
 
 from tests.helpers import assert_same_rows, duck
-from trialscope.plans import categories, conditions, prepare
+from trialscope.plans import categories, cohorts, conditions, durations, prepare, quality, versions
 
 CASES = [
     (prepare.export_row_count, prepare.EXPORT_ROW_COUNT_SQL),
@@ -41,6 +41,31 @@ CASES = [
     (conditions.condition_category_frequency, conditions.CONDITION_CATEGORY_FREQUENCY_SQL),
     (conditions.canonical_conditions_by_start_year, conditions.CANONICAL_CONDITIONS_BY_START_YEAR_SQL),
     (conditions.sponsor_top_conditions, conditions.SPONSOR_TOP_CONDITIONS_SQL),
+    (durations.trial_durations, durations.TRIAL_DURATIONS_SQL),
+    (durations.mean_trial_duration, durations.MEAN_TRIAL_DURATION_SQL),
+    (durations.trial_duration_distribution, durations.TRIAL_DURATION_DISTRIBUTION_SQL),
+    (durations.median_trial_duration, durations.MEDIAN_TRIAL_DURATION_SQL),
+    (durations.mean_duration_forward_only, durations.MEAN_DURATION_FORWARD_ONLY_SQL),
+    (durations.mean_duration_by_study_type, durations.MEAN_DURATION_BY_STUDY_TYPE_SQL),
+    (durations.mean_duration_by_phase, durations.MEAN_DURATION_BY_PHASE_SQL),
+    (durations.mean_duration_by_completion_year, durations.MEAN_DURATION_BY_COMPLETION_YEAR_SQL),
+    (durations.reversed_date_trials, durations.REVERSED_DATE_TRIALS_SQL),
+    (cohorts.keyword_cohort, cohorts.KEYWORD_COHORT_SQL),
+    (cohorts.diabetes_completions_by_year, cohorts.DIABETES_COMPLETIONS_BY_YEAR_SQL),
+    (cohorts.cancer_completions_by_year, cohorts.CANCER_COMPLETIONS_BY_YEAR_SQL),
+    (cohorts.diabetes_share_by_year, cohorts.DIABETES_SHARE_BY_YEAR_SQL),
+    (cohorts.cohort_mean_duration, cohorts.COHORT_MEAN_DURATION_SQL),
+    (cohorts.keyword_cohorts_by_year, cohorts.KEYWORD_COHORTS_BY_YEAR_SQL),
+    (cohorts.sponsor_completions_by_year, cohorts.SPONSOR_COMPLETIONS_BY_YEAR_SQL),
+    (cohorts.sql_views_diabetes_trend, cohorts.SQL_VIEWS_DIABETES_TREND_SQL),
+    (cohorts.diabetes_completions_latest, cohorts.DIABETES_COMPLETIONS_LATEST_SQL),
+    (versions.latest_trial_versions, versions.LATEST_TRIAL_VERSIONS_SQL),
+    (versions.duplicate_export_rows, versions.DUPLICATE_EXPORT_ROWS_SQL),
+    (versions.status_transitions, versions.STATUS_TRANSITIONS_SQL),
+    (versions.distinct_trial_type_frequency, versions.DISTINCT_TRIAL_TYPE_FREQUENCY_SQL),
+    (versions.export_file_row_counts, versions.EXPORT_FILE_ROW_COUNTS_SQL),
+    (quality.domain_violations, quality.DOMAIN_VIOLATIONS_SQL),
+    (quality.shifted_row_quarantine, quality.SHIFTED_ROW_QUARANTINE_SQL),
 ]
 
 

@@ -31,6 +31,14 @@ def parse_failures(
     return failed.groupBy("column_name", "raw_value").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+def _tagged(field: str, value: Column) -> Column:
+    return F.struct(F.lit(field).alias("field"), value.alias("value"))
+
+
+def _tagger(field: str) -> Callable[[Column], Column]:
+    return lambda item: _tagged(field, item)
+
+
 def domain_violations(
     df: DataFrame,
     domains: DataFrame,
@@ -46,12 +54,11 @@ def domain_violations(
     violating (field, value).  Candidate values are counted before the check, so
     the anti join sees one row per distinct value instead of one per row.
     """
-    candidates = [F.array(F.struct(F.lit(f).alias("field"), by_name(f).alias("value"))) for f in whole_fields]
+    candidates = [F.array(_tagged(f, by_name(f))) for f in whole_fields]
     for f, sep in list_fields.items():
-        candidates.append(
-            F.transform(split_items(f, sep), lambda item, f=f: F.struct(F.lit(f).alias("field"), item.alias("value")))
-        )
-    per_row = F.array_distinct(F.filter(F.flatten(F.array(*[F.coalesce(c, F.array()) for c in candidates])), lambda s: s["value"].isNotNull()))
+        candidates.append(F.coalesce(F.transform(split_items(f, sep), _tagger(f)), F.array()))
+    flat = F.flatten(F.array(*candidates))
+    per_row = F.array_distinct(F.filter(flat, lambda s: s["value"].isNotNull()))
     values = df.select(F.explode(per_row).alias("c")).select("c.field", "c.value")
     counts = values.groupBy("field", "value").agg(F.count(F.lit(1)).alias("n_rows"))
     allowed = domains.select(F.col(field_col).alias("field"), F.col(value_col).alias("value")).distinct()
