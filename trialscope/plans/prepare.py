@@ -192,3 +192,6 @@ DATE_PARSE_FAILURES_SQL = " UNION ALL ".join(
     f"WHERE {c} IS NOT NULL AND {sql_partial_date(c)} IS NULL GROUP BY {c}"
     for c in TYPED_DATE_COLUMNS
 )
+
+
+REGISTRY_PREPARE_SQL = f"WITH {SQL_TYPED} SELECT * FROM typed"

@@ -32,6 +32,13 @@ LATEST_TRIAL_VERSIONS_SQL = (
 )
 
 
+# The current rows alone, without the version count.
+LATEST_TRIAL_ROWS_SQL = (
+    "SELECT * FROM trial_export "
+    "QUALIFY row_number() OVER (PARTITION BY trial_id ORDER BY exported_at DESC) = 1"
+)
+
+
 def duplicate_export_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Captures present more than once, with their number of copies."""
     return duplicate_rows(trial_export(spark, folder), [KEY, CAPTURED], alias="n_copies")

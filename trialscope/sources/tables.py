@@ -41,3 +41,12 @@ def condition_synonyms(spark: SparkSession, folder: str) -> DataFrame:
 def field_domains(spark: SparkSession, folder: str) -> DataFrame:
     """Allowed codes of the coded export fields."""
     return read_table(spark, folder, FIELD_DOMAINS)
+
+
+def table_pattern(folder: str, name: str) -> str:
+    """A path glob matching exactly table `name`, for readers that need a directory or a glob.
+
+    Streaming file sources list a folder; a one-character class turns the table's
+    own path into a glob that matches only it.
+    """
+    return f"{folder.rstrip('/')}/{name[:-1]}[{name[-1]}].parquet"
