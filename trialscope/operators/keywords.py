@@ -22,7 +22,8 @@ def keyword_matches(
 ) -> DataFrame:
     """Rows of `df` paired with every keyword their text contains, in any letter case.
 
-    Keywords are lower-cased and de-duplicated; empty keywords are ignored.  A
+    Keywords are lower-cased and de-duplicated; an empty keyword matches every
+    non-NULL text.  A
     row appears once per matching keyword, with the keyword in column
     `keyword_col`.  A keyword list of bounded size is broadcast and tested
     against each text.  A larger one is joined by equality on short prefixes:
@@ -32,7 +33,7 @@ def keyword_matches(
     """
     kw = (
         keywords.select(F.lower(by_name(keyword_col)).alias("_kw"))
-        .where(F.col("_kw").isNotNull() & (F.col("_kw") != ""))
+        .where(F.col("_kw").isNotNull())
         .distinct()
     )
     lowered = df.withColumn("_text", F.lower(by_name(text_col)))
@@ -57,6 +58,7 @@ def _prefix_join(texts: DataFrame, kw: DataFrame) -> DataFrame:
             )
         )
     )
+    grams = F.array_union(grams, F.array(F.lit("")))
     keyed = texts.where(F.col("_text").isNotNull()).withColumn("_key", F.explode(grams))
     joined = keyed.join(kw, on="_key").where(F.col("_text").contains(F.col("_kw")))
     return joined.drop("_key")

@@ -134,7 +134,7 @@ def keyword_cohorts_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 KEYWORD_COHORTS_BY_YEAR_SQL = f"""
 WITH {SQL_TYPED},
-keywords AS (SELECT DISTINCT lower(canonical) AS keyword FROM condition_synonyms WHERE canonical <> '')
+keywords AS (SELECT DISTINCT lower(canonical) AS keyword FROM condition_synonyms WHERE canonical IS NOT NULL)
 SELECT k.keyword, CAST(year(t.completion_date) AS INTEGER) AS year, COUNT(*) AS n_studies
 FROM typed t JOIN keywords k ON contains(lower(t.conditions), k.keyword)
 WHERE t.study_status = 'COMPLETED' AND t.completion_date IS NOT NULL
