@@ -36,18 +36,25 @@ def latest_versions(
     """One row per key: its most recently captured row, every column as written.
 
     With `count_alias`, adds the number of distinct capture times of the key.
-    The count comes from a narrow aggregate of (key, capture time) pairs and is
-    joined back on the key; both sides are hash-partitioned by the key, so the
-    full rows cross the network once.
+    The latest capture time and the count come from a narrow aggregate of
+    (key, capture time); the full rows are then joined to it on the key alone,
+    keeping those captured at the latest time, and the copies of that capture
+    collapse to one.  Full rows cross the network once and are sorted once.
+    Rows with a NULL key or capture time are not part of any version.
     """
     cols = df.columns
-    latest = latest_values(df, order_col=order_col, key=key, cols=[c for c in cols if c != key])
-    latest = latest.select(*cols)
-    if count_alias is None:
-        return latest
-    captures = df.select(key, order_col).distinct()
-    n_versions = captures.groupBy(key).agg(F.count(F.lit(1)).alias(count_alias))
-    return latest.join(n_versions, on=key, how="inner").select(*cols, count_alias)
+    captures = df.groupBy(by_name(key).alias("_key")).agg(
+        F.max(by_name(order_col)).alias("_latest_at"),
+        F.count_distinct(by_name(order_col)).alias("_n_versions"),
+    )
+    # `>=` against the maximum means equality, but keeps the key the only
+    # equi-join column, so the join's partitioning by key serves the de-duplication.
+    current = df.join(
+        captures, (by_name(key) == F.col("_key")) & (by_name(order_col) >= F.col("_latest_at")), "inner"
+    )
+    current = current.dropDuplicates([key])
+    extra = [F.col("_n_versions").alias(count_alias)] if count_alias else []
+    return current.select(*[by_name(c) for c in cols], *extra)
 
 
 def duplicate_rows(df: DataFrame, key_cols: Sequence[str], alias: str = "n_copies") -> DataFrame:
