@@ -192,3 +192,24 @@ def test_quality_checks(spark):
     assert accepted.count() == 2 and [r.sex for r in quarantined.collect()] == ["F"]
     fails = sorted(tuple(r) for r in parse_failures(trials(spark), ["Enrollment"], lambda c: c.try_cast("int")).collect())
     assert fails == [("Enrollment", "12.7", 1), ("Enrollment", "3000000000", 1), ("Enrollment", "n/a", 1)]
+
+
+def test_transitions_with_one_hot_key_split_over_partitions(spark):
+    from pyspark.sql import Window
+
+    hours = datetime.timedelta(hours=1)
+    statuses = ["A", "B", "C", None]
+    rows = [("HOT", T(2000, 1, 1) + i * hours, statuses[i % 4 if i % 7 else 1]) for i in range(6000)]
+    rows += [(f"K{j}", T(2001, 1, 1) + i * hours, statuses[(i + j) % 2]) for j in range(200) for i in range(3)]
+    df = spark.createDataFrame(rows, "k string, at timestamp_ntz, status string")
+    w = Window.partitionBy("k").orderBy("at")
+    plain = (
+        df.select(F.lag("status").over(w).alias("f"), F.col("status").alias("t"), F.row_number().over(w).alias("n"))
+        .where("n > 1")
+        .groupBy("f", "t")
+        .count()
+    )
+    want = {(r.f, r.t): r["count"] for r in plain.collect()}
+    got = {(r.from_value, r.to_value): r.n_transitions for r in transitions(df, "k", "at", "status").collect()}
+    assert got == want
+    assert sum(got.values()) == len(rows) - 201

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialscope.functions.names import by_name
+from trialscope.session import shared_root
 
 
 def latest_values(
@@ -79,15 +80,43 @@ def transitions(
 ) -> DataFrame:
     """How often `value_col` went from one value to another between consecutive versions.
 
-    Copies collapse first (a narrow aggregate of key, capture time and value),
-    then each version is paired with the previous one of its key.  Pairs whose
-    value stayed the same are counted too; NULL is a value of its own.
+    Copies collapse first (one row per key and capture time), then each
+    version is paired with the previous one of its key.  Pairs whose value
+    stayed the same are counted too; NULL is a value of its own.
+
+    The versions are range-partitioned on (key, capture time), so a key with
+    a very large number of versions is split over several partitions instead
+    of landing in one task.  Pairs are formed inside each (partition, key)
+    chunk; the pairs that cross a partition boundary join the last version of
+    a partition to the first of the next non-empty one, when both share a key.
     """
-    versions = df.groupBy(by_name(key).alias("k"), by_name(order_col).alias("t")).agg(
-        F.any_value(by_name(value_col)).alias("v")
+    versions = df.groupBy(by_name(key).alias("_k"), by_name(order_col).alias("_t")).agg(
+        F.any_value(by_name(value_col)).alias("_v")
+    )
+    # Checkpointed, so both uses below see the same rows in the same partitions.
+    shared_root(df.sparkSession)
+    ordered = versions.repartitionByRange("_k", "_t").checkpoint(eager=True)
+    chunks = ordered.withColumn("_part", F.spark_partition_id())
+
+    in_chunk = Window.partitionBy("_part", "_k").orderBy("_t")
+    paired = chunks.select(
+        F.lag("_v").over(in_chunk).alias(from_alias),
+        F.col("_v").alias(to_alias),
+        (F.row_number().over(in_chunk) > 1).alias("_has_previous"),
+    ).where("_has_previous")
+
+    # First and last version of every partition: one row per partition.
+    row = F.struct("_k", "_t", "_v")
+    edges = chunks.groupBy("_part").agg(
+        F.min_by(row, F.struct("_k", "_t")).alias("_first"), F.max_by(row, F.struct("_k", "_t")).alias("_last")
     )
-    previous = F.lag("v").over(Window.partitionBy("k").orderBy("t"))
-    is_first = F.row_number().over(Window.partitionBy("k").orderBy("t")) == 1
-    pairs = versions.select(previous.alias(from_alias), F.col("v").alias(to_alias), is_first.alias("first"))
-    pairs = pairs.where(~F.col("first"))
+    # Ordering the per-partition rows needs one task, and they number no more
+    # than the shuffle partitions.
+    along = Window.orderBy("_part")
+    crossing = edges.select(F.lag("_last").over(along).alias("_prev"), "_first").where(
+        F.col("_prev._k") == F.col("_first._k")
+    )
+    crossing = crossing.select(F.col("_prev._v").alias(from_alias), F.col("_first._v").alias(to_alias))
+
+    pairs = paired.select(from_alias, to_alias).unionByName(crossing)
     return pairs.groupBy(from_alias, to_alias).agg(F.count(F.lit(1)).alias(count_alias))
