@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialscope.plans.common import load_typed, sql_partial_date
-from trialscope.session import shared_root
+from trialscope.session import job_path
 
 PARTITION_COLUMN = "completion_year"
 
@@ -41,7 +41,7 @@ def partition_row_counts(spark: SparkSession, path: str) -> DataFrame:
 
 def persist_clean_trials(spark: SparkSession, folder: str) -> DataFrame:
     """Write the typed export below the session's shared folder and describe its partitions."""
-    path = f"{shared_root(spark).rstrip('/')}/clean-trials"
+    path = job_path(spark, "clean-trials", folder)
     write_typed_table(load_typed(spark, folder), path)
     return partition_row_counts(spark, path)
 

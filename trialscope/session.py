@@ -8,6 +8,7 @@ gets a fresh folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -33,3 +34,13 @@ def shared_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path below the shared folder, for one run of a job."""
     return f"{shared_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def job_path(spark: SparkSession, job: str, source: str) -> str:
+    """The folder below the shared folder where `job` keeps its state and output for `source`.
+
+    Stable for one session and source, so a rerun finds its own checkpoint and
+    table again, and distinct for different sources, so they never mix.
+    """
+    digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{shared_root(spark).rstrip('/')}/{job}-{digest}"

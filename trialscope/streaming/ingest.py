@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from trialscope.plans.common import typed_export
-from trialscope.session import shared_root
+from trialscope.session import job_path
 from trialscope.sources.tables import TRIAL_EXPORT, table_pattern
 from trialscope.streaming.source import export_stream
 
@@ -41,5 +41,5 @@ def ingest_all(
 
 def streaming_registry_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the export through typing into a table below the shared folder; returns the table."""
-    base = f"{shared_root(spark).rstrip('/')}/streaming-ingest"
+    base = job_path(spark, "streaming-ingest", folder)
     return ingest_all(spark, table_pattern(folder, TRIAL_EXPORT), f"{base}/table", f"{base}/checkpoint")

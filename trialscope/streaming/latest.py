@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trialscope.operators.versions import latest_versions
 from trialscope.schema import EXPORT_COLUMNS, EXPORT_SCHEMA
-from trialscope.session import shared_root
+from trialscope.session import job_path
 from trialscope.sources.tables import TRIAL_EXPORT, table_pattern
 from trialscope.streaming.snapshots import commit_snapshot, last_committed, snapshot_path
 from trialscope.streaming.source import export_stream
@@ -65,7 +65,7 @@ def current_trials(spark: SparkSession, table: str) -> DataFrame:
 
 
 def streaming_latest_versions(spark: SparkSession, folder: str) -> DataFrame:
-    base = f"{shared_root(spark).rstrip('/')}/streaming-latest-versions"
+    base = job_path(spark, "streaming-latest-versions", folder)
     source = table_pattern(folder, TRIAL_EXPORT)
     start_latest_versions(spark, source, f"{base}/table", f"{base}/checkpoint").awaitTermination()
     return current_trials(spark, f"{base}/table")

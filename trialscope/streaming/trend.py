@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trialscope.plans.cohorts import completed_mentioning
 from trialscope.plans.common import typed_export
-from trialscope.session import shared_root
+from trialscope.session import job_path
 from trialscope.sources.tables import TRIAL_EXPORT, table_pattern
 from trialscope.streaming.snapshots import commit_snapshot, read_current
 from trialscope.streaming.source import export_stream
@@ -50,7 +50,7 @@ def current_trend(spark: SparkSession, table: str) -> DataFrame:
 
 
 def streaming_diabetes_trend(spark: SparkSession, folder: str) -> DataFrame:
-    base = f"{shared_root(spark).rstrip('/')}/streaming-diabetes-trend"
+    base = job_path(spark, "streaming-diabetes-trend", folder)
     source = table_pattern(folder, TRIAL_EXPORT)
     start_yearly_trend(spark, source, f"{base}/table", f"{base}/checkpoint").awaitTermination()
     return current_trend(spark, f"{base}/table")
