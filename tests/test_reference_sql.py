@@ -41,6 +41,9 @@ CASES = [
     (conditions.condition_category_frequency, conditions.CONDITION_CATEGORY_FREQUENCY_SQL),
     (conditions.canonical_conditions_by_start_year, conditions.CANONICAL_CONDITIONS_BY_START_YEAR_SQL),
     (conditions.sponsor_top_conditions, conditions.SPONSOR_TOP_CONDITIONS_SQL),
+    (conditions.condition_rollup_trend, conditions.CONDITION_ROLLUP_TREND_SQL),
+    (categories.funder_type_frequency, categories.FUNDER_TYPE_FREQUENCY_SQL),
+    (categories.enrollment_distribution, categories.ENROLLMENT_DISTRIBUTION_SQL),
     (durations.trial_durations, durations.TRIAL_DURATIONS_SQL),
     (durations.mean_trial_duration, durations.MEAN_TRIAL_DURATION_SQL),
     (durations.trial_duration_distribution, durations.TRIAL_DURATION_DISTRIBUTION_SQL),

@@ -15,7 +15,8 @@ from trialscope.functions.lists import intervention_type, item_count, site_count
 from trialscope.functions.parsing import strict_date
 from trialscope.operators.frequency import explode_items, frequency, ranking, top_items
 from trialscope.plans.common import SQL_TYPED, load_typed, sql_half_even_percent, sql_strict_date
-from trialscope.sources.tables import trial_export
+from trialscope.operators.lookup import bounded_broadcast
+from trialscope.sources.tables import field_domains, trial_export
 
 
 def study_type_frequency(spark: SparkSession, folder: str) -> DataFrame:
@@ -228,3 +229,54 @@ SELECT CAST(CAST(exported_at AS DATE) - {sql_strict_date('last_update_posted')}
 FROM trial_export WHERE {sql_strict_date('last_update_posted')} IS NOT NULL
 GROUP BY 1 ORDER BY lag_days
 """
+
+
+def funder_type_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per lead sponsor class as written, flagged when the class is not an allowed code.
+
+    The allowed codes come from the domain table; the export is counted first,
+    so the lookup meets one row per distinct class.
+    """
+    counts = trial_export(spark, folder).groupBy("funder_type").agg(F.count(F.lit(1)).alias("frequency"))
+    allowed = (
+        field_domains(spark, folder)
+        .where(F.col("field") == "funder_type")
+        .select(F.col("value").alias("funder_type"), F.lit(True).alias("_allowed"))
+        .distinct()
+    )
+    flagged = counts.join(bounded_broadcast(allowed), on="funder_type", how="left").select(
+        "funder_type", "frequency", F.coalesce("_allowed", F.col("funder_type").isNull()).alias("allowed")
+    )
+    return flagged.orderBy(*ranking("frequency", ["funder_type"]))
+
+
+FUNDER_TYPE_FREQUENCY_SQL = """
+SELECT funder_type, COUNT(*) AS frequency,
+       funder_type IS NULL OR funder_type IN (SELECT value FROM field_domains WHERE field = 'funder_type') AS allowed
+FROM trial_export GROUP BY funder_type ORDER BY frequency DESC, funder_type NULLS LAST
+"""
+
+
+def enrollment_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per number of decimal digits of the typed enrollment, to spot placeholders and outliers.
+
+    digits counts the digits of the absolute value (0 has one digit); rows
+    whose enrollment is missing or does not convert form the NULL group.
+    Each group also reports its smallest and largest enrollment.
+    """
+    typed = load_typed(spark, folder)
+    digits = F.length(F.abs(F.col("enrollment").cast("bigint")).cast("string")).cast("int")
+    counts = typed.groupBy(digits.alias("digits")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.min("enrollment").alias("min_enrollment"),
+        F.max("enrollment").alias("max_enrollment"),
+    )
+    return counts.orderBy(F.asc_nulls_last("digits"))
+
+
+ENROLLMENT_DISTRIBUTION_SQL = f"""
+WITH {SQL_TYPED}
+SELECT CAST(length(CAST(abs(CAST(enrollment AS BIGINT)) AS VARCHAR)) AS INTEGER) AS digits, COUNT(*) AS n_rows,
+       MIN(enrollment) AS min_enrollment, MAX(enrollment) AS max_enrollment
+FROM typed GROUP BY 1 ORDER BY digits NULLS LAST
+"""

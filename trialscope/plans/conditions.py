@@ -14,7 +14,9 @@ from trialscope.functions.lists import item_count, normalized_item
 from trialscope.operators.cooccurrence import top_pairs
 from trialscope.operators.frequency import explode_items, ranking, top_k, top_items, top_per_group
 from trialscope.operators.lookup import bounded_broadcast
-from trialscope.plans.common import SQL_TYPED, load_typed
+from trialscope.functions.parsing import partial_date
+from trialscope.operators.versions import latest_values
+from trialscope.plans.common import SQL_TYPED, load_typed, sql_partial_date
 from trialscope.sources.tables import condition_synonyms, trial_export
 
 # Items of the conditions list, one DuckDB row each, with the source row's columns.
@@ -250,3 +252,31 @@ def distinct_condition_count_approx(spark: SparkSession, folder: str) -> DataFra
     """Approximate number of distinct items (HyperLogLog++, 1% standard error)."""
     items = explode_items(trial_export(spark, folder), "conditions", "item")
     return items.agg(F.approx_count_distinct("item", rsd=0.01).cast("bigint").alias("n_distinct"))
+
+
+def condition_rollup_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Trials per canonical condition and completion year, each trial judged by its latest capture.
+
+    The latest capture of every trial is picked on narrow columns first; its
+    condition items are mapped to canonical terms through the synonym table
+    (unmatched items are dropped) and a trial counts once per canonical term
+    however many of its spellings name it.
+    """
+    latest = latest_values(trial_export(spark, folder), "trial_id", "exported_at", ["conditions", "completion_date"])
+    dated = latest.select("trial_id", "conditions", F.year(partial_date("completion_date")).alias("year")).where(
+        F.col("year").isNotNull()
+    )
+    items = explode_items(dated, "conditions", "item", keep=["trial_id", "year"])
+    synonyms = bounded_broadcast(condition_synonyms(spark, folder).select(F.col("term").alias("item"), "canonical"))
+    mapped = items.join(synonyms, on="item", how="inner").select("canonical", "year", "trial_id").distinct()
+    return mapped.groupBy("canonical", "year").agg(F.count(F.lit(1)).alias("n_trials"))
+
+
+CONDITION_ROLLUP_TREND_SQL = f"""
+WITH latest AS (SELECT * FROM trial_export
+                QUALIFY row_number() OVER (PARTITION BY trial_id ORDER BY exported_at DESC) = 1),
+dated AS (SELECT trial_id, conditions, CAST(year({sql_partial_date('completion_date')}) AS INTEGER) AS year FROM latest),
+items AS (SELECT trial_id, year, unnest(string_split(conditions, '|')) AS item FROM dated WHERE year IS NOT NULL)
+SELECT s.canonical, i.year, COUNT(DISTINCT i.trial_id) AS n_trials
+FROM items i JOIN condition_synonyms s ON s.term = i.item GROUP BY 1, 2
+"""
