@@ -11,20 +11,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialscope.operators.cohorts import yearly_counts
-from trialscope.operators.durations import duration_distribution, mean_duration
-from trialscope.operators.frequency import frequency, top_items
+from trialscope.operators.durations import with_duration
+from trialscope.operators.frequency import top_items
 from trialscope.plans.cohorts import completed_mentioning
 from trialscope.plans.common import typed_export
 from trialscope.plans.prepare import ingest_profile
 from trialscope.session import scratch_path
 from trialscope.sources.csv_files import read_export_csv
 
-REPORT_SCHEMA = "section string, label string, value double"
 
 
-def _rows(df: DataFrame, section: str, label: Column, value: Column) -> DataFrame:
-    return df.select(F.lit(section).alias("section"), label.cast("string").alias("label"), value.cast("double").alias("value"))
+def _section(df: DataFrame, section: str, label: Column, value: Column) -> DataFrame:
+    return df.select(
+        F.lit(section).alias("section"), label.cast("string").alias("label"), value.cast("double").alias("value")
+    )
+
+
+def _counts(df: DataFrame, key: Column) -> DataFrame:
+    return df.groupBy(key.alias("key")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def analysis_report(spark: SparkSession, export: DataFrame, work_path: str) -> DataFrame:
@@ -34,21 +38,26 @@ def analysis_report(spark: SparkSession, export: DataFrame, work_path: str) -> D
     typing), `study_types` (question 1), `top_conditions` (question 2),
     `mean_duration` and `duration_distribution` (question 3) and
     `diabetes_by_year` (question 4).  `work_path` receives the ingested rows.
+    The sections are one union, computed together when the result is read.
     """
     export.write.mode("errorifexists").parquet(work_path)
     raw = spark.read.parquet(work_path)
     typed = typed_export(raw)
-    raw_checks = ingest_profile(raw)
-    stacked = raw_checks.select(
-        F.inline(F.array(*[F.struct(F.lit(c).alias("label"), F.col(c).cast("double").alias("value")) for c in raw_checks.columns]))
+    checks = ingest_profile(raw)
+    profile = checks.select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).alias("v")) for c in checks.columns]))
     )
+    durations = with_duration(typed, "start_date", "completion_date")
+    cohort = completed_mentioning(typed, "diabetes")
     parts = [
-        _rows(stacked, "profile", F.col("label"), F.col("value")),
-        _rows(frequency(typed, "study_type"), "study_types", F.col("study_type"), F.col("frequency")),
-        _rows(top_items(typed, "conditions", 10, alias="condition"), "top_conditions", F.col("condition"), F.col("frequency")),
-        _rows(mean_duration(typed, "start_date", "completion_date"), "mean_duration", F.lit(None), F.col("average_duration")),
-        _rows(duration_distribution(typed, "start_date", "completion_date"), "duration_distribution", F.col("duration"), F.col("frequency")),
-        _rows(yearly_counts(completed_mentioning(typed, "diabetes"), "completion_date"), "diabetes_by_year", F.col("year"), F.col("n_studies")),
+        _section(profile, "profile", F.col("k"), F.col("v")),
+        _section(_counts(typed, F.col("study_type")), "study_types", F.col("key"), F.col("n")),
+        _section(top_items(typed, "conditions", 10, alias="c"), "top_conditions", F.col("c"), F.col("frequency")),
+        _section(
+            durations.agg(F.round(F.avg("duration"), 0).alias("m")), "mean_duration", F.lit(None), F.col("m")
+        ),
+        _section(_counts(durations, F.col("duration")), "duration_distribution", F.col("key"), F.col("n")),
+        _section(_counts(cohort, F.year("completion_date")), "diabetes_by_year", F.col("key"), F.col("n")),
     ]
     report = parts[0]
     for part in parts[1:]:
