@@ -80,9 +80,9 @@ def test_quarantine_partitions_rows(spark, folder):
     from tests.helpers import spark_rows
 
     export = trial_export(spark, folder)
-    base = tempfile.mkdtemp(prefix="quarantine-")
-    quality.quarantine_shifted_rows(export, field_domains(spark, folder), f"{base}/ok", f"{base}/bad")
-    accepted, quarantined = spark.read.parquet(f"{base}/ok"), spark.read.parquet(f"{base}/bad")
+    base = tempfile.mkdtemp(prefix="quarantine-") + "/tables"
+    ok, bad = quality.quarantine_shifted_rows(export, field_domains(spark, folder), base)
+    accepted, quarantined = spark.read.schema(export.schema).parquet(ok), spark.read.schema(export.schema).parquet(bad)
     assert Counter(spark_rows(accepted.unionByName(quarantined))) == Counter(spark_rows(export))
     assert quarantined.where(F.col("study_type").isNull()).count() == 0
     assert 0 < quarantined.count() < export.count()

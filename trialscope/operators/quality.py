@@ -65,6 +65,19 @@ def domain_violations(
     return counts.join(bounded_broadcast(allowed), on=["field", "value"], how="left_anti")
 
 
+def flag_by_domain(
+    df: DataFrame, col: str, allowed: DataFrame, allowed_col: str = "value", flag: str = "outside_domain"
+) -> DataFrame:
+    """`df` with a boolean column `flag`: true where `col` is not NULL and not an allowed value.
+
+    The allowed values are de-duplicated and broadcast when their size allows,
+    so the check adds no shuffle of `df`.
+    """
+    codes = bounded_broadcast(allowed.select(F.col(allowed_col).alias("_code")).distinct())
+    joined = df.join(codes, by_name(col) == F.col("_code"), "left")
+    return joined.withColumn(flag, by_name(col).isNotNull() & F.col("_code").isNull()).drop("_code")
+
+
 def split_by_domain(
     df: DataFrame, col: str, allowed: DataFrame, allowed_col: str = "value"
 ) -> tuple[DataFrame, DataFrame]:
@@ -72,10 +85,5 @@ def split_by_domain(
 
     NULL values are accepted.  Every input row lands in exactly one of the two.
     """
-    codes = bounded_broadcast(allowed.select(F.col(allowed_col).alias("_code")).distinct())
-    flagged = df.join(codes, by_name(col) == F.col("_code"), "left").withColumn(
-        "_bad", by_name(col).isNotNull() & F.col("_code").isNull()
-    )
-    accepted = flagged.where(~F.col("_bad")).drop("_code", "_bad")
-    quarantined = flagged.where(F.col("_bad")).drop("_code", "_bad")
-    return accepted, quarantined
+    flagged = flag_by_domain(df, col, allowed, allowed_col, flag="_bad")
+    return flagged.where(~F.col("_bad")).drop("_bad"), flagged.where(F.col("_bad")).drop("_bad")

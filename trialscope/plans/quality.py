@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from trialscope.operators.quality import domain_violations as violations_of
-from trialscope.operators.quality import split_by_domain
+from trialscope.operators.quality import flag_by_domain
+from trialscope.schema import EXPORT_SCHEMA
 from trialscope.session import scratch_path
 from trialscope.sources.tables import field_domains, trial_export
 
@@ -36,29 +38,29 @@ GROUP BY 1, 2
 """
 
 
-def quarantine_shifted_rows(
-    export: DataFrame, domains: DataFrame, accepted_path: str, quarantine_path: str
-) -> None:
-    """Write rows with an allowed (or NULL) study type to one table and the rest to another.
+def quarantine_shifted_rows(export: DataFrame, domains: DataFrame, path: str) -> tuple[str, str]:
+    """Write rows with an allowed (or NULL) study type and the other rows as two tables.
 
     A study type outside the allowed codes is the mark of a record whose fields
-    slid over by one.  Both tables are Parquet; each input row is written to
-    exactly one of them.
+    slid over by one.  One pass writes both tables as partitions of `path`;
+    returns the paths of the accepted and the quarantine table.  Each input row
+    is written to exactly one of them.
     """
     allowed = domains.where(F.col("field") == "study_type").select("value")
-    accepted, quarantined = split_by_domain(export, "study_type", allowed)
-    accepted.write.mode("errorifexists").parquet(accepted_path)
-    quarantined.write.mode("errorifexists").parquet(quarantine_path)
+    flagged = flag_by_domain(export, "study_type", allowed, flag="_shifted")
+    routed = flagged.withColumn("table", F.when(F.col("_shifted"), "quarantine").otherwise("accepted"))
+    routed.drop("_shifted").write.mode("errorifexists").partitionBy("table").parquet(path)
+    return f"{path}/table=accepted", f"{path}/table=quarantine"
 
 
 def shifted_row_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Split the export into accepted and quarantined tables; returns the quarantined rows."""
-    base = scratch_path(spark, "shifted-row-quarantine")
-    accepted_path, quarantine_path = f"{base}/accepted", f"{base}/quarantine"
-    quarantine_shifted_rows(
-        trial_export(spark, folder), field_domains(spark, folder), accepted_path, quarantine_path
-    )
-    return spark.read.parquet(quarantine_path)
+    path = scratch_path(spark, "shifted-row-quarantine")
+    quarantine_shifted_rows(trial_export(spark, folder), field_domains(spark, folder), path)
+    # Read through the partitioned folder, so an empty quarantine reads as no rows.
+    routed_schema = StructType([*EXPORT_SCHEMA.fields, StructField("table", StringType())])
+    tables = spark.read.schema(routed_schema).parquet(path)
+    return tables.where(F.col("table") == "quarantine").drop("table")
 
 
 SHIFTED_ROW_QUARANTINE_SQL = """
