@@ -17,7 +17,7 @@ from trialscope.operators.durations import (
 from trialscope.operators.frequency import frequency, top_items, top_per_group
 from trialscope.operators.keywords import keyword_matches
 from trialscope.operators.lookup import bounded_broadcast, fits_broadcast
-from trialscope.operators.profiling import format_conformance, null_profile, row_count
+from trialscope.operators.profiling import format_conformance, null_profile, preview, row_count
 from trialscope.operators.quality import domain_violations, parse_failures, split_by_domain
 from trialscope.operators.versions import duplicate_rows, latest_versions, transitions
 
@@ -213,3 +213,21 @@ def test_transitions_with_one_hot_key_split_over_partitions(spark):
     got = {(r.from_value, r.to_value): r.n_transitions for r in transitions(df, "k", "at", "status").collect()}
     assert got == want
     assert sum(got.values()) == len(rows) - 201
+
+
+def test_preview(spark):
+    got = [tuple(r) for r in preview(trials(spark), 3, cols=["Trial Id", "Conditions"], order_by=["Trial Id"]).collect()]
+    assert got == [(1, "Type 2 Diabetes|Obesity"), (2, "Prediabetes|DIABETES"), (3, "Diabetic Foot")]
+    assert preview(trials(spark), 4).count() == 4
+
+
+def test_read_csv_infers_types_without_a_schema(spark):
+    import tempfile
+
+    from trialscope.sources.csv_files import read_csv, write_csv
+
+    path = tempfile.mkdtemp(prefix="csv-infer-") + "/out"
+    write_csv(trials(spark), path)
+    back = read_csv(spark, path)
+    assert dict(back.dtypes)["Trial Id"] == "int" and dict(back.dtypes)["Enrollment"] == "string"
+    assert back.count() == 10

@@ -79,3 +79,17 @@ def null_share(df: DataFrame) -> DataFrame:
         "n_rows",
         F.when(F.col("n_rows") > 0, F.col("n_null") * 100.0 / F.col("n_rows")).alias("pct_null"),
     )
+
+
+def preview(
+    df: DataFrame, n: int = 5, cols: Sequence[str] | None = None, order_by: Sequence[str] | None = None
+) -> DataFrame:
+    """A first look at a table: n rows of the chosen columns.
+
+    Without `order_by` any n rows are returned and Spark stops reading once it
+    has them; with it, the n smallest by those columns (a top-n, not a sort).
+    """
+    picked = df.select(*[by_name(c) for c in cols]) if cols else df
+    if order_by:
+        picked = picked.orderBy(*[by_name(c).asc_nulls_last() for c in order_by])
+    return picked.limit(n)

@@ -47,19 +47,22 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 def read_csv(
     spark: SparkSession,
     path: str,
-    schema: StructType,
+    schema: StructType | None = None,
     multi_line: bool = True,
     escape: str = '"',
 ) -> DataFrame:
-    """Read header CSV files with a declared schema (no inference pass).
-
-    `escape='"'` reads doubled quotes as written by `write_csv`.  Spark's own
-    default is a backslash, under which a field with a doubled quote followed by
-    a comma splits and shifts later columns; pass `escape="\\\\"` to get that.
-    Malformed records become NULL fields instead of stopping the job.
+    """Read header CSV files, with a declared schema or, when `schema` is None, inferred types.
+
+    A declared schema skips the inference pass over the data, which matters on
+    large exports.  `escape='"'` reads doubled quotes as written by `write_csv`.
+    Spark's own default is a backslash, under which a field with a doubled
+    quote followed by a comma splits and shifts later columns; pass
+    `escape="\\\\"` to get that.  Malformed records become NULL fields instead
+    of stopping the job.
     """
+    reader = spark.read.schema(schema) if schema is not None else spark.read.option("inferSchema", True)
     return (
-        spark.read.option("header", True)
+        reader.option("header", True)
         .option("multiLine", multi_line)
         .option("quote", '"')
         .option("escape", escape)
@@ -68,7 +71,6 @@ def read_csv(
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("mode", "PERMISSIVE")
-        .schema(schema)
         .csv(path)
     )
 
