@@ -1,4 +1,4 @@
-"""Comparison of Spark results with DuckDB reference statements."""
+"""Comparison of Spark results with DuckDB statements of the same queries."""
 
 import datetime
 import decimal

@@ -1,4 +1,4 @@
-"""Each registry query agrees with its DuckDB reference statement on the sample tables."""
+"""Each registry query agrees with its DuckDB statement on the sample tables."""
 
 import pytest
 
@@ -78,5 +78,5 @@ def folder(request, data_root):
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference(spark, folder, query, sql):
+def test_matches_duckdb_statement(spark, folder, query, sql):
     assert_same_rows(query(spark, folder), duck(folder), sql)

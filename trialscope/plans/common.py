@@ -3,7 +3,7 @@
 Every registry query reads its tables from a folder through these helpers and
 types the export the same way: enrollment as a lenient int, start and
 completion dates from day- or month-precision text.  The SQL fragments state the
-same rules for DuckDB, so each query can carry a reference statement of what it
+same rules for DuckDB, so each query can carry a DuckDB statement of what it
 returns.
 """
 
@@ -27,7 +27,7 @@ def load_typed(spark: SparkSession, folder: str) -> DataFrame:
     return typed_export(trial_export(spark, folder))
 
 
-# DuckDB forms of the typing rules, used by the reference statements.
+# DuckDB forms of the typing rules, used by the DuckDB statements of the queries.
 def sql_partial_date(c: str) -> str:
     return (
         f"(CASE WHEN length({c}) = 7 THEN CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}') "
