@@ -81,3 +81,14 @@ def test_latest_versions_never_overwritten_by_older_capture(spark, data_root):
     got = current_trials(spark, table)
     want = latest_trial_versions(spark, folder)
     assert _rows(got, EXPORT_COLUMNS) == _rows(want, EXPORT_COLUMNS)
+
+
+def test_replayed_commit_is_a_no_op(spark):
+    from trialscope.streaming.snapshots import commit_snapshot, read_current
+
+    table = tempfile.mkdtemp(prefix="snapshots-") + "/t"
+    commit_snapshot(spark.createDataFrame([(1,)], "x int"), table, 0)
+    commit_snapshot(spark.createDataFrame([(2,)], "x int"), table, 1)
+    commit_snapshot(spark.createDataFrame([(3,)], "x int"), table, 1)
+    assert [r.x for r in read_current(spark, table).collect()] == [2]
+    assert spark.read.parquet(table + "/_commits").count() == 2

@@ -9,7 +9,7 @@ from trialscope.operators.versions import latest_versions
 from trialscope.schema import EXPORT_COLUMNS, EXPORT_SCHEMA
 from trialscope.session import job_path
 from trialscope.sources.tables import TRIAL_EXPORT, table_pattern
-from trialscope.streaming.snapshots import commit_snapshot, last_committed, snapshot_path
+from trialscope.streaming.snapshots import commit_snapshot, is_committed, last_committed, snapshot_path
 from trialscope.streaming.source import export_stream
 
 KEY, CAPTURED = "trial_id", "exported_at"
@@ -30,8 +30,13 @@ def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 def _upsert(table: str):
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if is_committed(spark, table, batch_id):
+            return
         previous = last_committed(spark, table, before=batch_id)
-        current = None if previous is None else spark.read.schema(EXPORT_SCHEMA).parquet(snapshot_path(table, previous))
+        if previous is None:
+            current = None
+        else:
+            current = spark.read.schema(EXPORT_SCHEMA).parquet(snapshot_path(table, previous))
         commit_snapshot(merge_latest(current, batch), table, batch_id)
 
     return upsert

@@ -3,8 +3,11 @@
 Without a transactional table format, a stream that must replace rows writes
 each new version of its table as a snapshot folder `batch=<id>` and then
 appends the id to a small commit log.  Readers take the highest committed
-snapshot.  A micro-batch replayed after a restart rewrites its own snapshot
-folder, which no reader has seen as committed, so replays are harmless.
+snapshot.  A micro-batch replayed after a restart either finds its id already
+committed and does nothing, or rewrites its own snapshot folder, which no
+reader has seen as committed; so replays are harmless.  Older snapshots stay
+in place for readers still using them; a storage lifecycle rule or a periodic
+clean-up should remove those older than the newest few.
 """
 
 from __future__ import annotations
@@ -34,10 +37,20 @@ def last_committed(spark: SparkSession, path: str, before: int | None = None) ->
     return None if row is None else row[0]
 
 
+def is_committed(spark: SparkSession, path: str, batch_id: int) -> bool:
+    try:
+        log = spark.read.parquet(_commits(path))
+    except AnalysisException:
+        return False
+    return log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+
 def commit_snapshot(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write `df` as snapshot `batch_id`, then record it in the commit log."""
-    df.write.mode("overwrite").parquet(snapshot_path(path, batch_id))
+    """Write `df` as snapshot `batch_id`, then record it in the commit log; a no-op if already committed."""
     spark = df.sparkSession
+    if is_committed(spark, path, batch_id):
+        return
+    df.write.mode("overwrite").parquet(snapshot_path(path, batch_id))
     spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(_commits(path))
 
 
