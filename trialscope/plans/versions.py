@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialscope.operators.frequency import ranking
-from trialscope.operators.lookup import bounded_broadcast
 from trialscope.operators.versions import duplicate_rows, latest_values, latest_versions, transitions
 from trialscope.schema import EXPORT_COLUMNS
 from trialscope.sources.tables import export_files, trial_export
@@ -90,13 +89,15 @@ def export_file_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and distinct trials carried by each listed export file (0 and 0 for an empty file).
 
     The export is reduced to one row per file before it meets the file list,
-    so a file that carries most rows costs nothing extra in the join.
+    so a file that carries most rows costs nothing extra in the join.  The
+    join strategy is left to adaptive execution, which sees the reduced side's
+    actual size; a size check here would compute the reduction twice.
     """
     per_file = trial_export(spark, folder).groupBy("file_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct(KEY).alias("n_trials")
     )
     files = export_files(spark, folder).select("file_id", "file_name", "pulled_at")
-    joined = files.join(bounded_broadcast(per_file), on="file_id", how="left")
+    joined = files.join(per_file, on="file_id", how="left")
     return joined.select(
         "file_id",
         "file_name",
