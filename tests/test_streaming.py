@@ -92,3 +92,22 @@ def test_replayed_commit_is_a_no_op(spark):
     commit_snapshot(spark.createDataFrame([(3,)], "x int"), table, 1)
     assert [r.x for r in read_current(spark, table).collect()] == [2]
     assert spark.read.parquet(table + "/_commits").count() == 2
+
+
+def test_stop_mid_stream_then_resume(spark, data_root):
+    import time
+
+    folder = f"{data_root}/odd"
+    parts = _staged_files(spark, folder, 8)
+    base = tempfile.mkdtemp(prefix="stream-stop-")
+    source, table, checkpoint = f"{base}/source", f"{base}/table", f"{base}/checkpoint"
+    _feed(parts, source)
+    query = start_ingest(spark, source, table, checkpoint, files_per_batch=1)
+    deadline = time.time() + 60
+    while query.isActive and not query.recentProgress and time.time() < deadline:
+        time.sleep(0.05)
+    query.stop()
+    start_ingest(spark, source, table, checkpoint, files_per_batch=3).awaitTermination()
+    got = spark.read.parquet(table)
+    want = typed_export(trial_export(spark, folder))
+    assert _rows(got, want.columns) == _rows(want, want.columns)
