@@ -18,7 +18,7 @@ LIST_SEPARATOR = "|"
 # Characters trimmed from both ends of an item before comparing spellings:
 # space, tab, line feed, carriage return and the no-break space U+00A0.
 _BLANK = "[ \\t\\n\\r\\u00A0]"
-_EDGE_BLANKS = f"^{_BLANK}+|{_BLANK}+$"
+_EDGE_BLANKS = f"^{_BLANK}+|{_BLANK}+\\z"
 
 
 def _col(c: str | Column) -> Column:
