@@ -52,6 +52,7 @@ FROM trial_export GROUP BY study_type ORDER BY frequency DESC, study_type NULLS
 
 
 def study_status_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per study status as written (NULL a group), most frequent first."""
     return frequency(trial_export(spark, folder), "study_status")
 
 
@@ -73,6 +74,7 @@ ORDER BY frequency DESC, sponsor NULLS LAST
 
 
 def phase_item_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of each phase code across all phase lists, most frequent first."""
     items = explode_items(trial_export(spark, folder), "phases", "phase")
     return frequency(items, "phase")
 
@@ -100,6 +102,7 @@ GROUP BY intervention_type ORDER BY frequency DESC, intervention_type NULLS LAST
 
 
 def top_interventions(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k most frequent intervention items as written, every occurrence counted."""
     return top_items(trial_export(spark, folder), "interventions", k, alias="intervention")
 
 
@@ -152,6 +155,7 @@ FROM trial_export GROUP BY n_sites ORDER BY n_sites
 
 
 def enrollment_by_study_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, rows with a typed enrollment, and their total and mean enrollment per study type."""
     typed = load_typed(spark, folder)
     return typed.groupBy("study_type").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -170,6 +174,7 @@ FROM typed GROUP BY study_type
 
 
 def completion_year_by_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per completion year and status as written, for rows with a typed completion date."""
     typed = load_typed(spark, folder).where(F.col("completion_date").isNotNull())
     return typed.groupBy(F.year("completion_date").alias("year"), "study_status").agg(
         F.count(F.lit(1)).alias("n_rows")
@@ -184,6 +189,7 @@ FROM typed WHERE completion_date IS NOT NULL GROUP BY 1, 2
 
 
 def start_year_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per typed start year, latest first."""
     typed = load_typed(spark, folder).where(F.col("start_date").isNotNull())
     counts = typed.groupBy(F.year("start_date").alias("year")).agg(F.count(F.lit(1)).alias("n_rows"))
     return counts.orderBy(F.desc("year"))

@@ -59,10 +59,12 @@ def completions_by_year(spark: SparkSession, folder: str, keyword: str) -> DataF
 
 
 def diabetes_completions_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed rows mentioning diabetes per completion year, latest first."""
     return completions_by_year(spark, folder, "diabetes")
 
 
 def cancer_completions_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed rows mentioning cancer per completion year, latest first."""
     return completions_by_year(spark, folder, "cancer")
 
 

@@ -118,6 +118,7 @@ GROUP BY 1, 2 ORDER BY n_rows DESC, condition_a, condition_b LIMIT 20
 
 
 def conditions_per_trial_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per number of condition items (empty items included), NULL lists left out."""
     export = trial_export(spark, folder).where(F.col("conditions").isNotNull())
     counts = export.groupBy(item_count("conditions").cast("int").alias("n_items")).agg(
         F.count(F.lit(1)).alias("n_rows")

@@ -26,6 +26,7 @@ START, END = "start_date", "completion_date"
 
 
 def trial_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row with both typed dates and its length in whole months."""
     durations = with_duration(load_typed(spark, folder), START, END)
     return durations.select("trial_id", "exported_at", START, END, "duration")
 
@@ -34,6 +35,7 @@ TRIAL_DURATIONS_SQL = f"WITH {SQL_DURATIONS} SELECT trial_id, exported_at, start
 
 
 def mean_trial_duration(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean length in whole months over rows with both dates, rounded half up."""
     return mean_duration(load_typed(spark, folder), START, END)
 
 
@@ -41,6 +43,7 @@ MEAN_TRIAL_DURATION_SQL = f"WITH {SQL_DURATIONS} SELECT CAST(ROUND(AVG(duration)
 
 
 def trial_duration_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per length in whole months, longest first; no binning."""
     return duration_distribution(load_typed(spark, folder), START, END)
 
 
@@ -50,6 +53,7 @@ TRIAL_DURATION_DISTRIBUTION_SQL = (
 
 
 def median_trial_duration(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of dated rows and their exact median length in months."""
     return median_duration(load_typed(spark, folder), START, END)
 
 
@@ -81,6 +85,7 @@ FROM typed WHERE start_date IS NOT NULL AND completion_date IS NOT NULL
 
 
 def mean_duration_by_study_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Dated rows and unrounded mean length per study type as written."""
     return mean_duration_by(load_typed(spark, folder), START, END, ["study_type"])
 
 
@@ -106,6 +111,7 @@ SELECT phase, COUNT(*) AS n_trials, AVG(duration) AS mean_duration FROM phased G
 
 
 def mean_duration_by_completion_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Dated rows and unrounded mean length per completion year, latest first."""
     typed = load_typed(spark, folder).withColumn("year", F.year(END))
     return mean_duration_by(typed, START, END, ["year"]).orderBy(F.desc("year"))
 

@@ -76,6 +76,7 @@ def registry_prepare(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_row_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of export rows, copies and older versions included."""
     return row_count(trial_export(spark, folder))
 
 
@@ -98,6 +99,7 @@ WHERE trial_id IN (SELECT DISTINCT trial_id FROM trial_export ORDER BY trial_id
 
 
 def partial_date_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Start and completion dates of every row typed from day- or month-precision text."""
     export = trial_export(spark, folder)
     return export.select(
         "trial_id",
@@ -127,6 +129,7 @@ NULL_PROFILE_SQL = (
 
 
 def null_share_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per column of the typed export: NULL count, row count and NULL share in percent."""
     return null_share(load_typed(spark, folder))
 
 

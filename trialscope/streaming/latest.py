@@ -70,6 +70,7 @@ def current_trials(spark: SparkSession, table: str) -> DataFrame:
 
 
 def streaming_latest_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the export into the current-trials table; returns the table as committed."""
     base = job_path(spark, "streaming-latest-versions", folder)
     source = table_pattern(folder, TRIAL_EXPORT)
     start_latest_versions(spark, source, f"{base}/table", f"{base}/checkpoint").awaitTermination()

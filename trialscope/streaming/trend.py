@@ -50,6 +50,7 @@ def current_trend(spark: SparkSession, table: str) -> DataFrame:
 
 
 def streaming_diabetes_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the export into the completed-diabetes count per completion year; returns the current counts."""
     base = job_path(spark, "streaming-diabetes-trend", folder)
     source = table_pattern(folder, TRIAL_EXPORT)
     start_yearly_trend(spark, source, f"{base}/table", f"{base}/checkpoint").awaitTermination()
