@@ -100,3 +100,24 @@ def test_registry_prepare_registers_view(spark, folder):
     typed = prepare.registry_prepare(spark, folder)
     assert spark.table("ct1").count() == typed.count() == trial_export(spark, folder).count()
     assert dict(typed.dtypes)["enrollment"] == "int"
+
+
+def test_approximate_distinct_items_within_bound(spark, folder):
+    export = trial_export(spark, folder)
+    exact = export.select(F.explode(F.split("conditions", "[|]", -1)).alias("i")).distinct().count()
+    approx = conditions.distinct_condition_count_approx(spark, folder).first().n_distinct
+    assert abs(approx - exact) <= 0.05 * exact
+
+
+def test_quantiles_are_ranked_durations(spark, folder):
+    from trialscope.operators.durations import with_duration
+
+    exact = sorted(
+        r[0] for r in with_duration(load_typed(spark, folder), "start_date", "completion_date").select("duration").collect()
+    )
+    n = len(exact)
+    rows = durations.duration_quantiles_approx(spark, folder).collect()
+    assert [r.q for r in rows] == [0.25, 0.5, 0.75, 0.9, 0.99]
+    for r in rows:
+        lo, hi = max(1, int(r.q * n - 0.01 * n - 1)), min(n, int(r.q * n + 0.01 * n + 1) + 1)
+        assert r.duration in exact[lo - 1 : hi]
