@@ -53,6 +53,7 @@ CASES = [
     (durations.mean_duration_by_phase, durations.MEAN_DURATION_BY_PHASE_SQL),
     (durations.mean_duration_by_completion_year, durations.MEAN_DURATION_BY_COMPLETION_YEAR_SQL),
     (durations.reversed_date_trials, durations.REVERSED_DATE_TRIALS_SQL),
+    (durations.sponsor_duration_profile, durations.SPONSOR_DURATION_PROFILE_SQL),
     (cohorts.keyword_cohort, cohorts.KEYWORD_COHORT_SQL),
     (cohorts.diabetes_completions_by_year, cohorts.DIABETES_COMPLETIONS_BY_YEAR_SQL),
     (cohorts.cancer_completions_by_year, cohorts.CANCER_COMPLETIONS_BY_YEAR_SQL),

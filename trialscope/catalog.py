@@ -62,6 +62,7 @@ QUERIES: dict[str, Query] = {
     "mean_duration_by_completion_year": durations.mean_duration_by_completion_year,
     "duration_quantiles_approx": durations.duration_quantiles_approx,
     "reversed_date_trials": durations.reversed_date_trials,
+    "sponsor_duration_profile": durations.sponsor_duration_profile,
     "keyword_cohort": cohorts.keyword_cohort,
     "diabetes_completions_by_year": cohorts.diabetes_completions_by_year,
     "cancer_completions_by_year": cohorts.cancer_completions_by_year,

@@ -139,3 +139,25 @@ WITH {SQL_TYPED}
 SELECT trial_id, exported_at, start_date, completion_date, {sql_months('start_date', 'completion_date')} AS duration
 FROM typed WHERE completion_date < start_date
 """
+
+
+def sponsor_duration_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Dated rows, mean and exact median length in months per lead sponsor.
+
+    The median sets sponsors with a few very long trials apart from those whose
+    typical trial is long.  Each group's exact median keeps one counter per
+    distinct duration (whole months), so even the sponsor holding a tenth of all
+    rows needs a small buffer, merged map-side before the shuffle.
+    """
+    durations = with_duration(load_typed(spark, folder), START, END)
+    return durations.groupBy("sponsor").agg(
+        F.count(F.lit(1)).alias("n_trials"),
+        F.avg("duration").alias("mean_duration"),
+        F.median("duration").cast("double").alias("median_duration"),
+    )
+
+
+SPONSOR_DURATION_PROFILE_SQL = (
+    f"WITH {SQL_DURATIONS} SELECT sponsor, COUNT(*) AS n_trials, AVG(duration) AS mean_duration, "
+    "CAST(quantile_cont(duration, 0.5) AS DOUBLE) AS median_duration FROM durations GROUP BY sponsor"
+)
