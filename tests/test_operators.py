@@ -231,3 +231,17 @@ def test_read_csv_infers_types_without_a_schema(spark):
     back = read_csv(spark, path)
     assert dict(back.dtypes)["Trial Id"] == "int" and dict(back.dtypes)["Enrollment"] == "string"
     assert back.count() == 10
+
+
+def test_generic_operators_accept_awkward_column_names(spark):
+    df = spark.createDataFrame(
+        [("a", "x|y", 1, T(2020, 1, 1)), ("a", "x", 2, T(2021, 1, 1)), ("b", "y", 3, T(2020, 1, 1))],
+        "`grp.name` string, `the list` string, `n v` int, `at time` timestamp_ntz",
+    )
+    top = [tuple(r) for r in top_items(df, "the list", k=5, alias="item.name").collect()]
+    assert top == [("x", 2), ("y", 2)]
+    counts = df.groupBy("`grp.name`").count()
+    ranked = top_per_group(counts, ["grp.name"], "grp.name", "count", 1)
+    assert ranked.count() == 2
+    latest = {r[0]: r[2] for r in latest_versions(df, "grp.name", "at time").collect()}
+    assert latest == {"a": 2, "b": 3}

@@ -64,7 +64,7 @@ def top_items(
 ) -> DataFrame:
     """The k most frequent items of a delimited column, every occurrence counted."""
     items = explode_items(df, col, alias, separator=separator, keep_empty=keep_empty)
-    counts = items.groupBy(alias).agg(F.count(F.lit(1)).alias("frequency"))
+    counts = items.groupBy(by_name(alias).alias(alias)).agg(F.count(F.lit(1)).alias("frequency"))
     return top_k(counts, "frequency", [alias], k)
 
 
@@ -84,6 +84,9 @@ def top_per_group(
         F.desc(count_col), by_name(item_col).asc_nulls_last()
     )
     ranked = counts.withColumn(rank_col, F.row_number().over(order))
-    return ranked.where(F.col(rank_col) <= k).select(
-        *group_cols, F.col(rank_col).cast("int").alias(rank_col), item_col, count_col
+    return ranked.where(by_name(rank_col) <= k).select(
+        *[by_name(g) for g in group_cols],
+        by_name(rank_col).cast("int").alias(rank_col),
+        by_name(item_col),
+        by_name(count_col),
     )

@@ -28,7 +28,7 @@ def latest_values(
     latest = df.groupBy(by_name(key).alias(key)).agg(
         F.max_by(payload, by_name(order_col)).alias("_latest")
     )
-    return latest.select(key, *[F.col("_latest").getField(c).alias(c) for c in cols])
+    return latest.select(by_name(key), *[F.col("_latest").getField(c).alias(c) for c in cols])
 
 
 def latest_versions(
