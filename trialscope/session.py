@@ -17,7 +17,14 @@ from pyspark.sql import SparkSession
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder; created for local sessions that lack one."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Remote sessions have no SparkContext; the setting is all there is.
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach") from None
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
