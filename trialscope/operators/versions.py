@@ -90,9 +90,11 @@ def transitions(
     chunk; the pairs that cross a partition boundary join the last version of
     a partition to the first of the next non-empty one, when both share a key.
     """
-    versions = df.groupBy(by_name(key).alias("_k"), by_name(order_col).alias("_t")).agg(
-        F.any_value(by_name(value_col)).alias("_v")
-    )
+    # Rows equal in key and capture time are copies, so de-duplicating on all
+    # three columns keeps one row per version, with a hash aggregate.
+    versions = df.select(
+        by_name(key).alias("_k"), by_name(order_col).alias("_t"), by_name(value_col).alias("_v")
+    ).distinct()
     # Checkpointed, so both uses below see the same rows in the same partitions.
     shared_root(df.sparkSession)
     ordered = versions.repartitionByRange("_k", "_t").checkpoint(eager=True)
