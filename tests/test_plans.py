@@ -38,7 +38,7 @@ def test_group_top_k_limits_before_the_shuffle(spark, folder):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_latest_versions_shuffles_full_rows_once(spark, folder):
+def test_latest_versions_reduces_rows_before_the_shuffle(spark, folder):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
@@ -48,8 +48,7 @@ def test_latest_versions_shuffles_full_rows_once(spark, folder):
         spark.conf.unset("spark.sql.adaptive.enabled")
     full_scan = [line for line in plan.splitlines() if "brief_summary" in line and "FileScan" in line]
     assert len(full_scan) == 1
-    above_join = plan.split("SortMergeJoin [trial_id")[0]
-    assert "Exchange" not in above_join and "Sort [" not in above_join
+    assert "partial_max_by" in plan
 
 
 QUERIES = [

@@ -37,25 +37,18 @@ def latest_versions(
     """One row per key: its most recently captured row, every column as written.
 
     With `count_alias`, adds the number of distinct capture times of the key.
-    The latest capture time and the count come from a narrow aggregate of
-    (key, capture time); the full rows are then joined to it on the key alone,
-    keeping those captured at the latest time, and the copies of that capture
-    collapse to one.  Full rows cross the network once and are sorted once.
-    Rows with a NULL key or capture time are not part of any version.
+    The latest row comes from `max_by`, which each map task applies to its own
+    rows first: a key with very many copies or versions leaves every map task
+    as a single row, so no reducer receives a hot key's rows.  The count comes
+    from a narrow aggregate on (key, capture time) and is joined on the key,
+    where both sides hold one row per key.
     """
     cols = df.columns
-    captures = df.groupBy(by_name(key).alias("_key")).agg(
-        F.max(by_name(order_col)).alias("_latest_at"),
-        F.count_distinct(by_name(order_col)).alias("_n_versions"),
-    )
-    # `>=` against the maximum means equality, but keeps the key the only
-    # equi-join column, so the join's partitioning by key serves the de-duplication.
-    current = df.join(
-        captures, (by_name(key) == F.col("_key")) & (by_name(order_col) >= F.col("_latest_at")), "inner"
-    )
-    current = current.dropDuplicates([key])
-    extra = [F.col("_n_versions").alias(count_alias)] if count_alias else []
-    return current.select(*[by_name(c) for c in cols], *extra)
+    latest = latest_values(df, key, order_col, [c for c in cols if c != key]).select(*[by_name(c) for c in cols])
+    if count_alias is None:
+        return latest
+    n_versions = df.groupBy(by_name(key).alias(key)).agg(F.count_distinct(by_name(order_col)).alias(count_alias))
+    return latest.join(n_versions, on=key, how="inner").select(*[by_name(c) for c in cols], count_alias)
 
 
 def duplicate_rows(df: DataFrame, key_cols: Sequence[str], alias: str = "n_copies") -> DataFrame:
