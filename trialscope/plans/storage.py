@@ -17,13 +17,16 @@ def write_typed_table(typed: DataFrame, path: str) -> None:
     Rows without a typed completion date go to the NULL partition.  The write
     replaces everything under `path` (static overwrite), so running it again
     gives the same contents instead of appending a second copy.  Rows are
-    range-partitioned by (year, trial_id) first: each task writes one or two
-    year folders, and a year holding a large share of rows is split across
-    several tasks instead of landing in one.
+    range-partitioned by (year, trial_id, row id) first: each task writes one
+    or two year folders, and a year, a trial or a group of identical copies
+    holding a large share of rows is split across several tasks instead of
+    landing in one.
     """
     (
         typed.withColumn(PARTITION_COLUMN, F.year("completion_date"))
-        .repartitionByRange(PARTITION_COLUMN, "trial_id")
+        .withColumn("_row", F.monotonically_increasing_id())
+        .repartitionByRange(PARTITION_COLUMN, "trial_id", "_row")
+        .drop("_row")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(PARTITION_COLUMN)
