@@ -61,3 +61,56 @@ def test_infer_schema(spark):
     write_csv(df, path)
     got = [tuple(r) for r in infer_csv_schema(spark, path).orderBy("position").collect()]
     assert got == [(1, "i", "int"), (2, "s", "string"), (3, "d", "double")]
+
+
+# A made-up ten-record export in the shape registry downloads have: header row,
+# one record spanning two lines, a quoted comma, junk and gaps in several fields.
+EDGE_CSV = """Trial Id,Study Type,Study Status,Conditions,Interventions,Enrollment,Start Date,Completion Date
+1,INTERVENTIONAL,COMPLETED,Type 2 Diabetes|Obesity,DRUG: A|DRUG: B,120,2018-01-15,2019-05-14
+2,INTERVENTIONAL,COMPLETED,Prediabetes|DIABETES,"DEVICE: pump, portable",45,2017-06,2019-06
+3,OBSERVATIONAL,COMPLETED,Diabetic Foot,,n/a,2020-01-31,2020-02-29
+4,INTERVENTIONAL,RECRUITING,Healthy,"OTHER: line one
+line two",12.7,2021-05-01,
+5,OBSERVATIONAL,COMPLETED,Healthy|Healthy,OTHER: C,,2021-06-01,2020-06-01
+6,INTERVENTIONAL,Completed,Type 2 Diabetes,DRUG: A,300,2015-03,2016-03-01
+7,,COMPLETED,diabetes insipidus,DRUG: D,8,,2021-12
+8,France,TERMINATED,,DRUG: E,3000000000,UNKNOWN,2021-02-30
+9,INTERVENTIONAL,COMPLETED,Obesity|| Healthy,DRUG: F,0,2010,2012-07-04
+10,OBSERVATIONAL,RECRUITING,Healthy,OTHER: G,1000,1990-01,2100-01
+"""
+
+
+def test_edge_csv_answers(spark):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from trialscope.operators.cleaning import type_columns
+    from trialscope.operators.cohorts import keyword_cohort, yearly_counts
+    from trialscope.operators.durations import duration_distribution, mean_duration
+    from trialscope.operators.frequency import frequency, top_items
+    from trialscope.operators.profiling import null_profile
+
+    folder = tempfile.mkdtemp(prefix="edge-csv-")
+    with open(os.path.join(folder, "trials.csv"), "w", encoding="utf-8") as f:
+        f.write(EDGE_CSV)
+    raw = read_csv(spark, folder, escape="\\")
+    assert raw.count() == 10
+    types = dict(raw.dtypes)
+    assert types["Trial Id"] == "int" and all(t == "string" for c, t in types.items() if c != "Trial Id")
+    assert raw.where(F.col("Trial Id") == 4).first().Interventions == "OTHER: line one\nline two"
+
+    typed = type_columns(raw, ["Enrollment"], ["Start Date", "Completion Date"])
+    assert list(null_profile(typed).first()) == [0, 1, 0, 1, 1, 3, 3, 2]
+    assert typed.agg(F.sum("Enrollment")).first()[0] == 1485
+    assert [tuple(r) for r in frequency(typed, "Study Type").collect()] == [
+        ("INTERVENTIONAL", 5), ("OBSERVATIONAL", 3), ("France", 1), (None, 1)
+    ]
+    assert [tuple(r) for r in top_items(typed, "Conditions", 3, alias="c").collect()] == [
+        ("Healthy", 4), ("Obesity", 2), ("Type 2 Diabetes", 2)
+    ]
+    dist = [tuple(r) for r in duration_distribution(typed, "Start Date", "Completion Date").collect()]
+    assert dist == [(1320, 1), (24, 1), (15, 1), (12, 2), (0, 1)]
+    assert mean_duration(typed, "Start Date", "Completion Date").first()[0] == 231.0
+    cohort = keyword_cohort(typed, "Conditions", "diabetes", "Study Status", "COMPLETED", "Completion Date")
+    assert [tuple(r) for r in yearly_counts(cohort, "Completion Date").collect()] == [(2021, 1), (2019, 2)]
