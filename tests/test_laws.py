@@ -121,3 +121,15 @@ def test_quantiles_are_ranked_durations(spark, folder):
     for r in rows:
         lo, hi = max(1, int(r.q * n - 0.01 * n - 1)), min(n, int(r.q * n + 0.01 * n + 1) + 1)
         assert r.duration in exact[lo - 1 : hi]
+
+
+def test_persist_never_replaces_a_folder_it_did_not_write(spark, folder):
+    from pyspark.errors import AnalysisException
+
+    existing = tempfile.mkdtemp(prefix="not-ours-")
+    with pytest.raises(AnalysisException):
+        storage.write_typed_table(load_typed(spark, folder), existing)
+    fresh = existing + "/table"
+    storage.write_typed_table(load_typed(spark, folder), fresh)
+    storage.write_typed_table(load_typed(spark, folder), fresh)
+    assert total(storage.partition_row_counts(spark, fresh), "n_rows") == trial_export(spark, folder).count()

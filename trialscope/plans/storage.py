@@ -10,13 +10,18 @@ from trialscope.session import job_path
 
 PARTITION_COLUMN = "completion_year"
 
+# Output folders this process wrote; only these are ever replaced.
+_WRITTEN_HERE: set[str] = set()
+
 
 def write_typed_table(typed: DataFrame, path: str) -> None:
     """Write typed export rows as Parquet partitioned by completion year.
 
-    Rows without a typed completion date go to the NULL partition.  The write
-    replaces everything under `path` (static overwrite), so running it again
-    gives the same contents instead of appending a second copy.  Rows are
+    Rows without a typed completion date go to the NULL partition.  Writing
+    again to a folder this process wrote replaces its contents (static
+    overwrite), so a rerun gives the same contents instead of appending a
+    second copy; an existing folder from elsewhere is never replaced, and the
+    write fails instead.  Rows are
     range-partitioned by (year, trial_id, row id) first: each task writes one
     or two year folders, and a year, a trial or a group of identical copies
     holding a large share of rows is split across several tasks instead of
@@ -27,11 +32,12 @@ def write_typed_table(typed: DataFrame, path: str) -> None:
         .withColumn("_row", F.monotonically_increasing_id())
         .repartitionByRange(PARTITION_COLUMN, "trial_id", "_row")
         .drop("_row")
-        .write.mode("overwrite")
+        .write.mode("overwrite" if path in _WRITTEN_HERE else "errorifexists")
         .option("partitionOverwriteMode", "static")
         .partitionBy(PARTITION_COLUMN)
         .parquet(path)
     )
+    _WRITTEN_HERE.add(path)
 
 
 def partition_row_counts(spark: SparkSession, path: str) -> DataFrame:

@@ -9,7 +9,7 @@ from trialscope.operators.versions import latest_versions
 from trialscope.schema import EXPORT_COLUMNS, EXPORT_SCHEMA
 from trialscope.session import job_path
 from trialscope.sources.tables import TRIAL_EXPORT, table_pattern
-from trialscope.streaming.snapshots import commit_snapshot, is_committed, last_committed, snapshot_path
+from trialscope.streaming.snapshots import commit_snapshot, committed_folder, is_committed
 from trialscope.streaming.source import export_stream
 
 KEY, CAPTURED = "trial_id", "exported_at"
@@ -32,11 +32,8 @@ def _upsert(table: str):
         spark = batch.sparkSession
         if is_committed(spark, table, batch_id):
             return
-        previous = last_committed(spark, table, before=batch_id)
-        if previous is None:
-            current = None
-        else:
-            current = spark.read.schema(EXPORT_SCHEMA).parquet(snapshot_path(table, previous))
+        previous = committed_folder(spark, table, before=batch_id)
+        current = None if previous is None else spark.read.schema(EXPORT_SCHEMA).parquet(previous)
         commit_snapshot(merge_latest(current, batch), table, batch_id)
 
     return upsert
@@ -63,10 +60,10 @@ def start_latest_versions(
 
 
 def current_trials(spark: SparkSession, table: str) -> DataFrame:
-    batch_id = last_committed(spark, table)
-    if batch_id is None:
+    folder = committed_folder(spark, table)
+    if folder is None:
         return spark.createDataFrame([], EXPORT_SCHEMA)
-    return spark.read.schema(EXPORT_SCHEMA).parquet(snapshot_path(table, batch_id))
+    return spark.read.schema(EXPORT_SCHEMA).parquet(folder)
 
 
 def streaming_latest_versions(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,17 +1,20 @@
 """A table kept as numbered snapshots, replaced one micro-batch at a time.
 
 Without a transactional table format, a stream that must replace rows writes
-each new version of its table as a snapshot folder `batch=<id>` and then
-appends the id to a small commit log.  Readers take the highest committed
-snapshot.  A micro-batch replayed after a restart either finds its id already
-committed and does nothing, or rewrites its own snapshot folder, which no
-reader has seen as committed; so replays are harmless.  Older snapshots stay
-in place for readers still using them; a storage lifecycle rule or a periodic
-clean-up should remove those older than the newest few.
+each new version of its table to a fresh snapshot folder and then appends the
+batch id and folder name to a small commit log.  Readers take the snapshot of
+the highest committed batch.  A micro-batch replayed after a restart either
+finds its id committed and does nothing, or writes a new folder of its own;
+a folder left by an attempt that never committed is simply never read.
+Nothing is overwritten or deleted.  Older snapshots stay in place for readers
+still using them; a storage lifecycle rule or a periodic clean-up should
+remove those older than the newest few.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -21,40 +24,52 @@ def _commits(path: str) -> str:
     return f"{path.rstrip('/')}/_commits"
 
 
-def snapshot_path(path: str, batch_id: int) -> str:
-    return f"{path.rstrip('/')}/batch={batch_id}"
-
-
 def last_committed(spark: SparkSession, path: str, before: int | None = None) -> int | None:
     """Id of the newest committed snapshot (below `before` if given), or None."""
+    entry = _newest(spark, path, before)
+    return None if entry is None else entry[0]
+
+
+def _log(spark: SparkSession, path: str):
     try:
-        log = spark.read.parquet(_commits(path))
+        return spark.read.parquet(_commits(path))
     except AnalysisException:
         return None
+
+
+def _newest(spark: SparkSession, path: str, before: int | None = None) -> tuple[int, str] | None:
+    log = _log(spark, path)
+    if log is None:
+        return None
     if before is not None:
         log = log.where(F.col("batch_id") < before)
-    row = log.agg(F.max("batch_id")).first()
-    return None if row is None else row[0]
+    row = log.orderBy(F.desc("batch_id")).select("batch_id", "folder").first()
+    return None if row is None else (row.batch_id, row.folder)
+
+
+def committed_folder(spark: SparkSession, path: str, before: int | None = None) -> str | None:
+    """Folder of the newest committed snapshot (below `before` if given), or None."""
+    entry = _newest(spark, path, before)
+    return None if entry is None else f"{path.rstrip('/')}/{entry[1]}"
 
 
 def is_committed(spark: SparkSession, path: str, batch_id: int) -> bool:
-    try:
-        log = spark.read.parquet(_commits(path))
-    except AnalysisException:
-        return False
-    return log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+    log = _log(spark, path)
+    return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
 
 def commit_snapshot(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write `df` as snapshot `batch_id`, then record it in the commit log; a no-op if already committed."""
+    """Write `df` as a new snapshot for `batch_id` and record it; a no-op if already committed."""
     spark = df.sparkSession
     if is_committed(spark, path, batch_id):
         return
-    df.write.mode("overwrite").parquet(snapshot_path(path, batch_id))
-    spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(_commits(path))
+    folder = f"batch={batch_id}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/{folder}")
+    record = spark.createDataFrame([(batch_id, folder)], "batch_id long, folder string")
+    record.write.mode("append").parquet(_commits(path))
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame | None:
     """The newest committed snapshot, or None when nothing is committed yet."""
-    batch_id = last_committed(spark, path)
-    return None if batch_id is None else spark.read.parquet(snapshot_path(path, batch_id))
+    folder = committed_folder(spark, path)
+    return None if folder is None else spark.read.parquet(folder)
