@@ -28,10 +28,13 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 _NULL_MARKER = "\u0000null\u0000"
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write `df` as header CSV files below `path`, keeping NULL apart from empty text."""
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write `df` as header CSV files in the new folder `path`, keeping NULL apart from empty text.
+
+    The write fails if `path` exists, so no earlier output is ever replaced.
+    """
     (
-        df.write.mode(mode)
+        df.write.mode("errorifexists")
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
