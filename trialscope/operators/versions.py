@@ -44,11 +44,14 @@ def latest_versions(
     where both sides hold one row per key.
     """
     cols = df.columns
-    latest = latest_values(df, key, order_col, [c for c in cols if c != key]).select(*[by_name(c) for c in cols])
+    in_order = [by_name(c) for c in cols]
+    latest = latest_values(df, key, order_col, [c for c in cols if c != key]).select(*in_order)
     if count_alias is None:
         return latest
-    n_versions = df.groupBy(by_name(key).alias(key)).agg(F.count_distinct(by_name(order_col)).alias(count_alias))
-    return latest.join(n_versions, on=key, how="inner").select(*[by_name(c) for c in cols], count_alias)
+    n_versions = df.groupBy(by_name(key).alias(key)).agg(
+        F.count_distinct(by_name(order_col)).alias(count_alias)
+    )
+    return latest.join(n_versions, on=key, how="inner").select(*in_order, count_alias)
 
 
 def duplicate_rows(df: DataFrame, key_cols: Sequence[str], alias: str = "n_copies") -> DataFrame:
@@ -102,8 +105,9 @@ def transitions(
 
     # First and last version of every partition: one row per partition.
     row = F.struct("_k", "_t", "_v")
+    position = F.struct("_k", "_t")
     edges = chunks.groupBy("_part").agg(
-        F.min_by(row, F.struct("_k", "_t")).alias("_first"), F.max_by(row, F.struct("_k", "_t")).alias("_last")
+        F.min_by(row, position).alias("_first"), F.max_by(row, position).alias("_last")
     )
     # Ordering the per-partition rows needs one task, and they number no more
     # than the shuffle partitions.

@@ -36,7 +36,9 @@ def completed_mentioning(typed: DataFrame, keyword: str) -> DataFrame:
 def keyword_cohort(spark: SparkSession, folder: str, keyword: str = "diabetes") -> DataFrame:
     """Completed rows with a completion date whose conditions mention the keyword."""
     cohort = completed_mentioning(load_typed(spark, folder), keyword)
-    return cohort.select("trial_id", "exported_at", "conditions", "study_status", "start_date", "completion_date")
+    return cohort.select(
+        "trial_id", "exported_at", "conditions", "study_status", "start_date", "completion_date"
+    )
 
 
 def _sql_cohort(keyword: str) -> str:
@@ -192,7 +194,8 @@ def diabetes_completions_latest(spark: SparkSession, folder: str) -> DataFrame:
         order_col="exported_at",
         cols=["study_status", "completion_date", "conditions"],
     )
-    cohort = completed_mentioning(latest.withColumn("completion_date", partial_date("completion_date")), "diabetes")
+    typed = latest.withColumn("completion_date", partial_date("completion_date"))
+    cohort = completed_mentioning(typed, "diabetes")
     return yearly_counts(cohort, "completion_date", alias="n_trials")
 
 

@@ -49,7 +49,8 @@ GROUP BY condition ORDER BY frequency DESC, condition LIMIT 10
 def top_conditions_normalized(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The k most frequent items once surrounding blanks and letter case are ignored."""
     items = explode_items(trial_export(spark, folder), "conditions", "raw")
-    normalized = items.select(normalized_item(F.col("raw")).alias("condition")).where(F.col("condition") != "")
+    normalized = items.select(normalized_item(F.col("raw")).alias("condition"))
+    normalized = normalized.where(F.col("condition") != "")
     counts = normalized.groupBy("condition").agg(F.count(F.lit(1)).alias("frequency"))
     return top_k(counts, "frequency", ["condition"], k)
 
@@ -140,7 +141,8 @@ def condition_case_variants(spark: SparkSession, folder: str) -> DataFrame:
     """
     items = explode_items(trial_export(spark, folder), "conditions", "item")
     spellings = items.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
-    keyed = spellings.withColumn("normalized", normalized_item(F.col("item"))).where(F.col("normalized") != "")
+    keyed = spellings.withColumn("normalized", normalized_item(F.col("item")))
+    keyed = keyed.where(F.col("normalized") != "")
     groups = keyed.groupBy("normalized").agg(
         F.count(F.lit(1)).alias("n_spellings"),
         F.sort_array(F.collect_list("item")).alias("spellings"),
@@ -157,6 +159,12 @@ FROM keyed WHERE normalized <> '' GROUP BY normalized HAVING COUNT(*) >= 2
 """
 
 
+def _synonyms(spark: SparkSession, folder: str, value_col: str) -> DataFrame:
+    """The synonym table as (item, value_col), broadcast when its size is within bounds."""
+    lookup = condition_synonyms(spark, folder).select(F.col("term").alias("item"), value_col)
+    return bounded_broadcast(lookup)
+
+
 def _item_counts(export: DataFrame, keep: list[str] | None = None) -> DataFrame:
     keep = keep or []
     items = explode_items(export, "conditions", "item", keep=keep)
@@ -170,7 +178,7 @@ def canonical_condition_top(spark: SparkSession, folder: str, k: int = 10) -> Da
     distinct spelling once and a dominant condition cannot skew it.
     """
     counts = _item_counts(trial_export(spark, folder))
-    synonyms = bounded_broadcast(condition_synonyms(spark, folder).select(F.col("term").alias("item"), "canonical"))
+    synonyms = _synonyms(spark, folder, "canonical")
     mapped = counts.join(synonyms, on="item", how="left").select(
         F.coalesce("canonical", "item").alias("condition"), "n"
     )
@@ -194,7 +202,7 @@ def condition_category_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """
     export = trial_export(spark, folder).withColumn("_row", F.monotonically_increasing_id())
     items = explode_items(export, "conditions", "item", keep=["_row"])
-    synonyms = bounded_broadcast(condition_synonyms(spark, folder).select(F.col("term").alias("item"), "category"))
+    synonyms = _synonyms(spark, folder, "category")
     tagged = items.join(synonyms, on="item", how="left")
     per_row = tagged.groupBy("_row", "category").agg(F.count(F.lit(1)).alias("n"))
     totals = per_row.groupBy("category").agg(
@@ -217,7 +225,7 @@ def canonical_conditions_by_start_year(spark: SparkSession, folder: str) -> Data
     typed = load_typed(spark, folder).where(F.col("start_date").isNotNull())
     dated = typed.select("conditions", F.year("start_date").alias("year"))
     counts = _item_counts(dated, keep=["year"])
-    synonyms = bounded_broadcast(condition_synonyms(spark, folder).select(F.col("term").alias("item"), "canonical"))
+    synonyms = _synonyms(spark, folder, "canonical")
     mapped = counts.join(synonyms, on="item", how="inner")
     return mapped.groupBy("canonical", "year").agg(F.sum("n").alias("frequency"))
 
@@ -263,12 +271,12 @@ def condition_rollup_trend(spark: SparkSession, folder: str) -> DataFrame:
     (unmatched items are dropped) and a trial counts once per canonical term
     however many of its spellings name it.
     """
-    latest = latest_values(trial_export(spark, folder), "trial_id", "exported_at", ["conditions", "completion_date"])
-    dated = latest.select("trial_id", "conditions", F.year(partial_date("completion_date")).alias("year")).where(
-        F.col("year").isNotNull()
-    )
+    export = trial_export(spark, folder)
+    latest = latest_values(export, "trial_id", "exported_at", ["conditions", "completion_date"])
+    year = F.year(partial_date("completion_date")).alias("year")
+    dated = latest.select("trial_id", "conditions", year).where(F.col("year").isNotNull())
     items = explode_items(dated, "conditions", "item", keep=["trial_id", "year"])
-    synonyms = bounded_broadcast(condition_synonyms(spark, folder).select(F.col("term").alias("item"), "canonical"))
+    synonyms = _synonyms(spark, folder, "canonical")
     mapped = items.join(synonyms, on="item", how="inner").select("canonical", "year", "trial_id").distinct()
     return mapped.groupBy("canonical", "year").agg(F.count(F.lit(1)).alias("n_trials"))
 

@@ -131,7 +131,8 @@ def reversed_date_trials(spark: SparkSession, folder: str) -> DataFrame:
     """Rows whose typed completion date lies strictly before their typed start date."""
     typed = load_typed(spark, folder)
     reversed_rows = typed.where(F.col(END) < F.col(START))
-    return reversed_rows.select("trial_id", "exported_at", START, END, months_from(END, START).alias("duration"))
+    duration = months_from(END, START).alias("duration")
+    return reversed_rows.select("trial_id", "exported_at", START, END, duration)
 
 
 REVERSED_DATE_TRIALS_SQL = f"""

@@ -23,7 +23,9 @@ from trialscope.sources.csv_files import read_export_csv
 
 def _section(df: DataFrame, section: str, label: Column, value: Column) -> DataFrame:
     return df.select(
-        F.lit(section).alias("section"), label.cast("string").alias("label"), value.cast("double").alias("value")
+        F.lit(section).alias("section"),
+        label.cast("string").alias("label"),
+        value.cast("double").alias("value"),
     )
 
 
@@ -52,7 +54,9 @@ def analysis_report(spark: SparkSession, export: DataFrame, work_path: str) -> D
     parts = [
         _section(profile, "profile", F.col("k"), F.col("v")),
         _section(_counts(typed, F.col("study_type")), "study_types", F.col("key"), F.col("n")),
-        _section(top_items(typed, "conditions", 10, alias="c"), "top_conditions", F.col("c"), F.col("frequency")),
+        _section(
+            top_items(typed, "conditions", 10, alias="c"), "top_conditions", F.col("c"), F.col("frequency")
+        ),
         _section(
             durations.agg(F.round(F.avg("duration"), 0).alias("m")), "mean_duration", F.lit(None), F.col("m")
         ),
