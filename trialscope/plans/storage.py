@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from trialscope.plans.common import load_typed, sql_partial_date
+from trialscope.schema import TYPED_SCHEMA
 from trialscope.session import job_path
 
 PARTITION_COLUMN = "completion_year"
@@ -40,12 +42,17 @@ def write_typed_table(typed: DataFrame, path: str) -> None:
     _WRITTEN_HERE.add(path)
 
 
+# The written table: the typed export plus its partition column.
+WRITTEN_SCHEMA = StructType([*TYPED_SCHEMA.fields, StructField(PARTITION_COLUMN, IntegerType())])
+
+
 def partition_row_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Rows per partition of a table written by `write_typed_table`, as read back."""
-    table = spark.read.parquet(path)
-    return table.groupBy(F.col(PARTITION_COLUMN).cast("int").alias(PARTITION_COLUMN)).agg(
-        F.count(F.lit(1)).alias("n_rows")
-    )
+    """Rows per partition of a table written by `write_typed_table`, as read back.
+
+    The schema is declared, so a table written from no rows reads as empty.
+    """
+    table = spark.read.schema(WRITTEN_SCHEMA).parquet(path)
+    return table.groupBy(PARTITION_COLUMN).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def persist_clean_trials(spark: SparkSession, folder: str) -> DataFrame:
