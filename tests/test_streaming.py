@@ -111,3 +111,19 @@ def test_stop_mid_stream_then_resume(spark, data_root):
     got = spark.read.parquet(table)
     want = typed_export(trial_export(spark, folder))
     assert _rows(got, want.columns) == _rows(want, want.columns)
+
+
+def test_merge_latest_both_ways_agree(spark, data_root):
+    from trialscope.streaming.latest import merge_latest
+
+    export = trial_export(spark, f"{data_root}/odd")
+    older = export.where(F.col("exported_at") < "2015-01-01")
+    newer = export.where(F.col("exported_at") >= "2012-01-01")
+    from trialscope.operators.versions import latest_versions
+
+    current = latest_versions(older, "trial_id", "exported_at", count_alias=None)
+    small = merge_latest(current, newer)
+    large = merge_latest(current, newer, max_broadcast_rows=0)
+    want = latest_versions(export, "trial_id", "exported_at", count_alias=None)
+    assert _rows(small, EXPORT_COLUMNS) == _rows(want, EXPORT_COLUMNS)
+    assert _rows(large, EXPORT_COLUMNS) == _rows(want, EXPORT_COLUMNS)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trialscope.operators.lookup import BROADCAST_ROW_LIMIT, fits_broadcast
 from trialscope.operators.versions import latest_versions
 from trialscope.schema import EXPORT_COLUMNS, EXPORT_SCHEMA
-from trialscope.session import job_path
+from trialscope.session import job_path, shared_root
 from trialscope.sources.tables import TRIAL_EXPORT, table_pattern
 from trialscope.streaming.snapshots import commit_snapshot, committed_folder, is_committed
 from trialscope.streaming.source import export_stream
@@ -15,16 +17,40 @@ from trialscope.streaming.source import export_stream
 KEY, CAPTURED = "trial_id", "exported_at"
 
 
-def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+def merge_latest(
+    current: DataFrame | None, batch: DataFrame, max_broadcast_rows: int = BROADCAST_ROW_LIMIT
+) -> DataFrame:
     """Current records after a batch: per trial the row with the greatest capture time.
 
     An arriving row replaces the stored one only when it was captured later,
-    so a late, older version never overwrites a newer one.
+    so a late, older version never overwrites a newer one.  The batch is
+    reduced to its latest row per trial and checkpointed.  When its keys fit a
+    broadcast, the stored table is merged map-side: each stored row is kept
+    unless the batch holds a later capture of its trial, and a batch row wins
+    when the stored capture of its trial is missing or older.  The stored
+    table is then scanned and written but never shuffled.  Larger batches are
+    merged with one shuffle of both sides by trial.
     """
-    rows = batch.select(*EXPORT_COLUMNS)
-    if current is not None:
-        rows = current.select(*EXPORT_COLUMNS).unionByName(rows)
-    return latest_versions(rows, KEY, CAPTURED, count_alias=None)
+    incoming = latest_versions(batch.select(*EXPORT_COLUMNS), KEY, CAPTURED, count_alias=None)
+    if current is None:
+        return incoming
+    current = current.select(*EXPORT_COLUMNS)
+    shared_root(batch.sparkSession)
+    incoming = incoming.checkpoint(eager=True)
+    keys = incoming.select(F.col(KEY).alias("_k"), F.col(CAPTURED).alias("_t"))
+    if not fits_broadcast(keys, max_broadcast_rows):
+        return latest_versions(current.unionByName(incoming), KEY, CAPTURED, count_alias=None)
+    arriving = F.broadcast(keys)
+    kept = current.join(arriving, F.col(KEY) == F.col("_k"), "left").where(
+        F.col("_t").isNull() | (F.col(CAPTURED) >= F.col("_t"))
+    )
+    stored_times = current.join(arriving, F.col(KEY) == F.col("_k"), "left_semi").select(
+        F.col(KEY).alias("_k"), F.col(CAPTURED).alias("_stored")
+    )
+    winners = incoming.join(stored_times, F.col(KEY) == F.col("_k"), "left").where(
+        F.col("_stored").isNull() | (F.col(CAPTURED) > F.col("_stored"))
+    )
+    return kept.select(*EXPORT_COLUMNS).unionByName(winners.select(*EXPORT_COLUMNS))
 
 
 def _upsert(table: str):
