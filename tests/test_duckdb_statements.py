@@ -78,6 +78,41 @@ def folder(request, data_root):
     return f"{data_root}/{request.param}"
 
 
+# Queries whose result order is fixed (ties broken by key), checked in order.
+ORDERED = {
+    "study_type_frequency",
+    "study_type_share",
+    "study_status_frequency",
+    "sponsor_frequency",
+    "funder_type_frequency",
+    "phase_item_frequency",
+    "intervention_type_frequency",
+    "top_interventions",
+    "top_location_countries",
+    "sites_per_trial_distribution",
+    "enrollment_distribution",
+    "start_year_trend",
+    "first_posted_year_trend",
+    "export_capture_lag",
+    "top_conditions",
+    "top_conditions_normalized",
+    "top_conditions_by_trials",
+    "condition_pair_frequency",
+    "conditions_per_trial_distribution",
+    "canonical_condition_top",
+    "condition_category_frequency",
+    "trial_duration_distribution",
+    "mean_duration_by_completion_year",
+    "diabetes_completions_by_year",
+    "cancer_completions_by_year",
+    "diabetes_share_by_year",
+    "sql_views_diabetes_trend",
+    "diabetes_completions_latest",
+    "distinct_trial_type_frequency",
+    "enrollment_parse_failures",
+}
+
+
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_matches_duckdb_statement(spark, folder, query, sql):
-    assert_same_rows(query(spark, folder), duck(folder), sql)
+    assert_same_rows(query(spark, folder), duck(folder), sql, ordered=query.__name__ in ORDERED)
