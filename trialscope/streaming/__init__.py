@@ -1,0 +1 @@
+"""Structured Streaming jobs over export rows arriving as Parquet files."""
