@@ -116,3 +116,36 @@ ORDERED = {
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_matches_duckdb_statement(spark, folder, query, sql):
     assert_same_rows(query(spark, folder), duck(folder), sql, ordered=query.__name__ in ORDERED)
+
+
+LOOKUP_CASES = [
+    (q, sql)
+    for q, sql in CASES
+    if q.__name__
+    in {
+        "canonical_condition_top",
+        "condition_category_frequency",
+        "canonical_conditions_by_start_year",
+        "condition_rollup_trend",
+        "keyword_cohorts_by_year",
+        "domain_violations",
+        "shifted_row_quarantine",
+        "funder_type_frequency",
+    }
+]
+
+
+@pytest.mark.parametrize("query,sql", LOOKUP_CASES, ids=[q.__name__ for q, _ in LOOKUP_CASES])
+def test_same_result_without_broadcast(spark, data_root, monkeypatch, query, sql):
+    from trialscope.operators import lookup
+
+    monkeypatch.setattr(lookup, "BROADCAST_ROW_LIMIT", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        folder = f"{data_root}/odd"
+        df = query(spark, folder)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastNestedLoopJoin" not in plan
+        assert_same_rows(df, duck(folder), sql)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialscope.functions.names import by_name
-from trialscope.operators.lookup import BROADCAST_ROW_LIMIT, fits_broadcast
+from trialscope.operators.lookup import fits_broadcast
 
 # Keywords are joined to texts through their first characters: every text
 # offers all of its substrings of up to this length as join keys.
@@ -18,7 +18,7 @@ def keyword_matches(
     text_col: str,
     keywords: DataFrame,
     keyword_col: str = "keyword",
-    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Rows of `df` paired with every keyword their text contains, in any letter case.
 

@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 100_000
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when `df` has at most `max_rows` rows; reads no more than max_rows + 1 of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
+    """True when `df` has at most `max_rows` rows (default `BROADCAST_ROW_LIMIT`).
+
+    Reads no more than max_rows + 1 rows.
+    """
+    limit = BROADCAST_ROW_LIMIT if max_rows is None else max_rows
+    return df.limit(limit + 1).count() <= limit
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """`df` marked for broadcast when its size is within bounds, else unchanged.
 
     Beyond the bound the join falls back to a shuffle join chosen by Spark

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trialscope.operators.lookup import BROADCAST_ROW_LIMIT, fits_broadcast
+from trialscope.operators.lookup import fits_broadcast
 from trialscope.operators.versions import latest_versions
 from trialscope.schema import EXPORT_COLUMNS, EXPORT_SCHEMA
 from trialscope.session import job_path, shared_root
@@ -18,7 +18,7 @@ KEY, CAPTURED = "trial_id", "exported_at"
 
 
 def merge_latest(
-    current: DataFrame | None, batch: DataFrame, max_broadcast_rows: int = BROADCAST_ROW_LIMIT
+    current: DataFrame | None, batch: DataFrame, max_broadcast_rows: int | None = None
 ) -> DataFrame:
     """Current records after a batch: per trial the row with the greatest capture time.
 
