@@ -23,13 +23,13 @@ def keyword_matches(
     """Rows of `df` paired with every keyword their text contains, in any letter case.
 
     Keywords are lower-cased and de-duplicated; an empty keyword matches every
-    non-NULL text.  A
-    row appears once per matching keyword, with the keyword in column
-    `keyword_col`.  A keyword list of bounded size is broadcast and tested
-    against each text.  A larger one is joined by equality on short prefixes:
-    each text offers its distinct substrings of up to three characters, each
-    keyword its first up-to-three characters, and only the pairs sharing a key
-    are tested, so no text is compared with every keyword.
+    non-NULL text.  A row appears once per matching keyword, with the keyword
+    in column `keyword_col`.  A keyword list of checked, bounded size is
+    broadcast and tested against each text.  A larger one is joined by
+    equality on short prefixes: each text offers its distinct substrings of up
+    to three characters, each keyword its first up-to-three characters, and
+    only the pairs sharing a key are tested, so no text is compared with every
+    keyword.
     """
     kw = (
         keywords.select(F.lower(by_name(keyword_col)).alias("_kw"))
