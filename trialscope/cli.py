@@ -7,7 +7,7 @@
 
 The session comes from `SparkSession.builder.getOrCreate()`, so master,
 resources and `spark.checkpoint.dir` are whatever spark-submit (or the
-environment) configured.
+environment) configured; the web UI is turned off for these batch runs.
 """
 
 from __future__ import annotations
@@ -40,7 +40,11 @@ def main(argv: list[str] | None = None) -> int:
         for name in sorted(QUERIES):
             print(f"{name}: {describe(name)}")
         return 0
-    spark = SparkSession.builder.appName(f"trialscope-{args.query}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"trialscope-{args.query}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     result = QUERIES[args.query](spark, args.tables)
     if args.output is None:
         result.show(args.show, truncate=False)
