@@ -196,17 +196,22 @@ GROUP BY 1 ORDER BY frequency DESC, condition LIMIT 10
 def condition_category_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Item occurrences and listing rows per therapeutic area (NULL for unmapped items).
 
-    Each row gets a generated id so that its items can be collapsed to distinct
-    categories; the map-side partial aggregate does most of that collapsing
-    before the shuffle, since a row's items sit in one partition.
+    Identical conditions texts are counted first, so each distinct list is
+    split and looked up once and a list shared by a third of all rows is just
+    one row with a count.  Categories are then collapsed per distinct text,
+    which the first shuffle has already placed together, and weighted by the
+    number of rows holding that text.
     """
-    export = trial_export(spark, folder).withColumn("_row", F.monotonically_increasing_id())
-    items = explode_items(export, "conditions", "item", keep=["_row"])
-    synonyms = _synonyms(spark, folder, "category")
-    tagged = items.join(synonyms, on="item", how="left")
-    per_row = tagged.groupBy("_row", "category").agg(F.count(F.lit(1)).alias("n"))
-    totals = per_row.groupBy("category").agg(
-        F.sum("n").alias("frequency"), F.count(F.lit(1)).alias("n_rows")
+    export = trial_export(spark, folder).where(F.col("conditions").isNotNull())
+    texts = export.groupBy("conditions").agg(F.count(F.lit(1)).alias("n_texts"))
+    items = explode_items(texts, "conditions", "item", keep=["conditions", "n_texts"])
+    tagged = items.join(_synonyms(spark, folder, "category"), on="item", how="left")
+    per_text = tagged.groupBy("conditions", "category").agg(
+        F.count(F.lit(1)).alias("occurrences"), F.first("n_texts").alias("n_texts")
+    )
+    totals = per_text.groupBy("category").agg(
+        F.sum(F.col("occurrences") * F.col("n_texts")).alias("frequency"),
+        F.sum("n_texts").alias("n_rows"),
     )
     return totals.orderBy(*ranking("frequency", ["category"]))
 
