@@ -133,10 +133,12 @@ def test_keyword_cohort_and_yearly_counts(spark):
 def test_keyword_matches_both_ways_agree(spark):
     keywords = spark.createDataFrame([("Diabetes",), ("healthy",), ("OBESITY",), ("diabetes",), ("",)], "keyword string")
     small = keyword_matches(trials(spark), "Conditions", keywords)
+    keyed = keyword_matches(trials(spark), "Conditions", keywords, nested_loop_rows=0)
     large = keyword_matches(trials(spark), "Conditions", keywords, max_broadcast_rows=0)
     a = sorted((r["Trial Id"], r.keyword) for r in small.collect())
     b = sorted((r["Trial Id"], r.keyword) for r in large.collect())
-    assert a == b
+    c = sorted((r["Trial Id"], r.keyword) for r in keyed.collect())
+    assert a == b == c
     assert (1, "diabetes") in a and (5, "healthy") in a and (3, "diabetes") not in a
     assert sum(1 for _, k in a if k == "") == 9
 

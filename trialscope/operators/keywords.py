@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialscope.functions.names import by_name
+from trialscope.operators import lookup
 from trialscope.operators.lookup import fits_broadcast
 
 # Keywords are joined to texts through their first characters: every text
 # offers all of its substrings of up to this length as join keys.
 PREFIX_LENGTH = 3
 
+# Keyword lists up to this size are tested against every text directly.
+NESTED_LOOP_KEYWORDS = 1_000
+
 
 def keyword_matches(
     df: DataFrame,
@@ -19,34 +23,38 @@ def keyword_matches(
     keywords: DataFrame,
     keyword_col: str = "keyword",
     max_broadcast_rows: int | None = None,
+    nested_loop_rows: int = NESTED_LOOP_KEYWORDS,
 ) -> DataFrame:
     """Rows of `df` paired with every keyword their text contains, in any letter case.
 
     Keywords are lower-cased and de-duplicated; an empty keyword matches every
     non-NULL text.  A row appears once per matching keyword, with the keyword
-    in column `keyword_col`.  A keyword list of checked, bounded size is
-    broadcast and tested against each text.  A larger one is joined by
-    equality on short prefixes: each text offers its distinct substrings of up
-    to three characters, each keyword its first up-to-three characters, and
-    only the pairs sharing a key are tested, so no text is compared with every
-    keyword.
+    in column `keyword_col`.
+
+    Up to `nested_loop_rows` keywords (checked by count) are broadcast and
+    each text is tested against each of them: per row that is a fixed, small
+    number of `contains` checks, cheaper than building join keys.  A longer
+    list meets the texts in an equi-join on short keys: each text offers its
+    distinct substrings of up to three characters, each keyword its first
+    up-to-three characters, and only the pairs sharing a key are tested, so no
+    text is compared with every keyword.  That keyword side is broadcast when
+    its checked size allows and joined by shuffle otherwise.
     """
     kw = (
         keywords.select(F.lower(by_name(keyword_col)).alias("_kw"))
         .where(F.col("_kw").isNotNull())
         .distinct()
     )
-    lowered = df.withColumn("_text", F.lower(by_name(text_col)))
-    if fits_broadcast(kw, max_broadcast_rows):
-        joined = lowered.join(F.broadcast(kw), F.col("_text").contains(F.col("_kw")))
-    else:
-        joined = _prefix_join(lowered, kw)
-    return joined.drop("_text").withColumnRenamed("_kw", keyword_col)
-
+    texts = df.withColumn("_text", F.lower(by_name(text_col))).where(F.col("_text").isNotNull())
+    broadcast_cap = lookup.BROADCAST_ROW_LIMIT if max_broadcast_rows is None else max_broadcast_rows
+    if fits_broadcast(kw, min(nested_loop_rows, broadcast_cap)):
+        joined = texts.join(F.broadcast(kw), F.col("_text").contains(F.col("_kw")))
+        return joined.drop("_text").withColumnRenamed("_kw", keyword_col)
 
-def _prefix_join(texts: DataFrame, kw: DataFrame) -> DataFrame:
     n = PREFIX_LENGTH
-    kw = kw.withColumn("_key", F.substring("_kw", 1, n))
+    keyed_kw = kw.withColumn("_key", F.substring("_kw", 1, n))
+    if fits_broadcast(keyed_kw, broadcast_cap):
+        keyed_kw = F.broadcast(keyed_kw)
     starts = F.sequence(F.lit(1), F.greatest(F.length("_text"), F.lit(1)))
     grams = F.array_distinct(
         F.flatten(
@@ -58,7 +66,6 @@ def _prefix_join(texts: DataFrame, kw: DataFrame) -> DataFrame:
             )
         )
     )
-    grams = F.array_union(grams, F.array(F.lit("")))
-    keyed = texts.where(F.col("_text").isNotNull()).withColumn("_key", F.explode(grams))
-    joined = keyed.join(kw, on="_key").where(F.col("_text").contains(F.col("_kw")))
-    return joined.drop("_key")
+    keyed = texts.withColumn("_key", F.explode(F.array_union(grams, F.array(F.lit("")))))
+    joined = keyed.join(keyed_kw, on="_key").where(F.col("_text").contains(F.col("_kw")))
+    return joined.drop("_key", "_text").withColumnRenamed("_kw", keyword_col)
