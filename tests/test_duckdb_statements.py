@@ -29,6 +29,7 @@ CASES = [
     (categories.start_year_trend, categories.START_YEAR_TREND_SQL),
     (categories.first_posted_year_trend, categories.FIRST_POSTED_YEAR_TREND_SQL),
     (categories.export_capture_lag, categories.EXPORT_CAPTURE_LAG_SQL),
+    (categories.late_capture_rows, categories.LATE_CAPTURE_ROWS_SQL),
     (conditions.condition_items, conditions.CONDITION_ITEMS_SQL),
     (conditions.top_conditions, conditions.TOP_CONDITIONS_SQL),
     (conditions.top_conditions_normalized, conditions.TOP_CONDITIONS_NORMALIZED_SQL),
@@ -94,6 +95,7 @@ ORDERED = {
     "start_year_trend",
     "first_posted_year_trend",
     "export_capture_lag",
+    "late_capture_rows",
     "top_conditions",
     "top_conditions_normalized",
     "top_conditions_by_trials",

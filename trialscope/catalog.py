@@ -38,6 +38,7 @@ QUERIES: dict[str, Query] = {
     "start_year_trend": categories.start_year_trend,
     "first_posted_year_trend": categories.first_posted_year_trend,
     "export_capture_lag": categories.export_capture_lag,
+    "late_capture_rows": categories.late_capture_rows,
     "condition_items": conditions.condition_items,
     "top_conditions": conditions.top_conditions,
     "top_conditions_normalized": conditions.top_conditions_normalized,

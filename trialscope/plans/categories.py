@@ -286,3 +286,28 @@ SELECT CAST(length(CAST(abs(CAST(enrollment AS BIGINT)) AS VARCHAR)) AS INTEGER)
        MIN(enrollment) AS min_enrollment, MAX(enrollment) AS max_enrollment
 FROM typed GROUP BY 1 ORDER BY digits NULLS LAST
 """
+
+
+def late_capture_rows(spark: SparkSession, folder: str, min_lag_days: int = 365) -> DataFrame:
+    """Rows captured more than `min_lag_days` days after their last update, longest lag first.
+
+    These late captures are what a streaming consumer must still accept; their
+    lags size the lateness allowance.  Rows whose update date is not a strict
+    `yyyy-MM-dd` date are left out.
+    """
+    export = trial_export(spark, folder)
+    updated = strict_date("last_update_posted")
+    lag = F.datediff(F.to_date("exported_at"), updated).cast("int")
+    late = export.select(
+        "trial_id", "exported_at", updated.alias("last_update_posted"), lag.alias("lag_days")
+    ).where(F.col("lag_days") > min_lag_days)
+    return late.orderBy(F.desc("lag_days"), "trial_id", "exported_at")
+
+
+LATE_CAPTURE_ROWS_SQL = f"""
+SELECT trial_id, exported_at, {sql_strict_date('last_update_posted')} AS last_update_posted,
+       CAST(CAST(exported_at AS DATE) - {sql_strict_date('last_update_posted')} AS INTEGER) AS lag_days
+FROM trial_export
+WHERE CAST(exported_at AS DATE) - {sql_strict_date('last_update_posted')} > 365
+ORDER BY lag_days DESC, trial_id, exported_at
+"""
