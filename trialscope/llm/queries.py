@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialscope.llm import lines, near_duplicates, quality
+from trialscope.llm import contamination, lines, near_duplicates, packing, quality
 from trialscope.sources.tables import read_table
 
 
@@ -25,3 +25,22 @@ def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """For every document the group of near-duplicates it belongs to, and whether it is the one to keep."""
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document the words that also stand in benchmark items, and a digest of those items' ids."""
+    docs, benchmark = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    return contamination.benchmark_overlap(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """For every piece of every tokenised document its place in a sequence, and a checksum of its token ids."""
+    pieces = packing.tokenised_pieces(read_table(spark, folder, "documents"))
+    return packing.packed(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
