@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialscope.llm import contamination, lines, near_duplicates, packing, quality
+from trialscope.llm import (
+    chat,
+    contamination,
+    html_text,
+    lines,
+    near_duplicates,
+    packing,
+    quality,
+    substrings,
+    warc,
+)
 from trialscope.sources.tables import read_table
 
 
@@ -44,3 +54,41 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """For every piece of every tokenised document its place in a sequence, and a checksum of its token ids."""
     pieces = packing.tokenised_pieces(read_table(spark, folder, "documents"))
     return packing.packed(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations and digest what can be read back: all turns, and the text under the loss mask."""
+    done = chat.format_conversations(turns)
+    read = done.select(
+        "conv_id",
+        F.char_length("formatted").cast("long").alias("formatted_chars"),
+        chat.read_turns(F.col("formatted")).alias("turns"),
+        chat.read_loss_text(F.col("formatted"), F.col("loss_spans")).alias("loss"),
+    )
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.char_length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives, read these back and list the records."""
+    records = warc.read_archives(warc.write_archives(read_table(spark, folder, "pages")))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document the words removed because an earlier document has them, and a digest of the others."""
+    found = substrings.drop_repeated_passages(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    found = html_text.main_texts(read_table(spark, folder, "pages"))
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))
