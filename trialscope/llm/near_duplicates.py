@@ -6,11 +6,12 @@
    at most 15 symbols, some chunk differs in at most one, so each chunk is
    indexed 4 times, each time without one of its symbols.  Nodes that share such
    a key meet; at a similarity of 0.75 fewer than 3 pairs in 100,000 never do.
-3. The smallest node of a key is its centre.  Each node goes to its centres with
-   its full shingle set, and the sets at a centre are compared exactly.  Centres
-   with very many nodes are cut into blocks, and every pair of blocks is a group
-   of its own.
-4. The links found connect the nodes to components.
+3. The smallest node of a key is its centre.  A node stays at a centre only if
+   another one there has a signature that differs in at most 19 of 32 symbols.
+4. Each node goes to its centres with its full shingle set, and the sets at a
+   centre are compared exactly.  Centres with very many nodes are cut into
+   blocks, and every pair of blocks is a group of its own.
+5. The links found connect the nodes to components.
 
 No pairs of copies are listed: a group returns only as many links as connect it.
 """
@@ -35,6 +36,7 @@ MIN_PERCENT = 75
 CHUNKS, CHUNK_SYMBOLS = 8, 4
 FACTORS = multipliers(CHUNKS * CHUNK_SYMBOLS, seed=1)[:, None]
 OFFSETS = multipliers(CHUNKS * CHUNK_SYMBOLS, seed=2)[:, None]
+MOST_DIFFERENT = 19  # symbols; more differ in 8 of a million pairs with a similarity of 0.75
 BLOCK_NODES = 4000
 
 
@@ -72,27 +74,66 @@ SKETCH = T.StructType(
         T.StructField("n_shingles", T.LongType()),
         T.StructField("node", T.BinaryType()),
         T.StructField("keys", T.ArrayType(T.LongType())),
+        T.StructField("symbols", T.BinaryType()),
     ]
 )
 
 
 @F.arrow_udf(SKETCH)
 def sketch(texts: pa.Array) -> pa.Array:
-    sizes, nodes, keys = [], [], []
+    sketches = []
     for text in texts:
         found = shingles(text.as_py())
-        sizes.append(len(found))
-        nodes.append(node_of(found) if len(found) else None)
-        keys.append(search_keys(signature(found)) if len(found) else None)
-    kinds = [pa.int64(), pa.binary(), pa.list_(pa.int64())]
-    return pa.StructArray.from_arrays([pa.array(x, k) for x, k in zip((sizes, nodes, keys), kinds, strict=True)], SKETCH.names)
+        if len(found):
+            symbols = signature(found)
+            sketches.append((len(found), node_of(found), search_keys(symbols), symbols.astype(np.uint16).tobytes()))
+        else:
+            sketches.append((0, None, None, None))
+    kinds = [pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary()]
+    columns = zip(*sketches, strict=True) if sketches else [()] * len(kinds)
+    return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], SKETCH.names)
+
+
+def close_ones(symbols: np.ndarray) -> np.ndarray:
+    """Which rows differ from some other row in at most MOST_DIFFERENT symbols."""
+    close = (symbols != symbols[0]).sum(axis=1) <= MOST_DIFFERENT
+    close[0] = close[1:].any()
+    for i in np.flatnonzero(~close):
+        near = (symbols != symbols[i]).sum(axis=1) <= MOST_DIFFERENT
+        close[i] = near.sum() > 1
+    return close
+
+
+def _keep_close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The nodes of each centre that have a close one there; the rows of a centre follow one another."""
+
+    def close(centre: bytes | None, nodes: list, symbols: list) -> Iterator[pa.RecordBatch]:
+        if len(nodes) > 1:
+            mask = close_ones(np.frombuffer(b"".join(symbols), np.uint16).reshape(len(nodes), -1)).tolist()
+            kept = [{"centre": centre, "node": n, "rep": r} for (n, r), near in zip(nodes, mask, strict=True) if near]
+            yield pa.RecordBatch.from_pylist(kept, MEMBER)
+
+    current, nodes, symbols = None, [], []
+    for centre, node, rep, signed in rows(batches):
+        if centre != current:
+            yield from close(current, nodes, symbols)
+            current, nodes, symbols = centre, [], []
+        nodes.append((node, rep))
+        symbols.append(signed)
+    yield from close(current, nodes, symbols)
+
+
+MEMBER = pa.schema([("centre", pa.binary()), ("node", pa.binary()), ("rep", pa.int64())])
 
 
 def centres(nodes: DataFrame) -> DataFrame:
     """The centres of each node that shares a search key with another: node, rep, list of (centre, blocks)."""
-    keyed = nodes.select("node", "rep", F.explode("keys").alias("key"))
+    keyed = nodes.select("node", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("node").alias("centre"), F.count("*").alias("n")).where("n > 1")
-    members = checkpointed(keyed.join(shared, "key").select("centre", "node", "rep").distinct())
+    met = keyed.join(shared, "key").select("centre", "node").distinct()
+    signed = met.join(nodes.select("node", "rep", "symbols"), "node").select("centre", "node", "rep", "symbols")
+    by_centre = signed.repartition("centre").sortWithinPartitions("centre")
+    members = checkpointed(by_centre.mapInArrow(_keep_close, "centre binary, node binary, rep long"))
     sizes = members.groupBy("centre").agg(F.ceil(F.count("*") / BLOCK_NODES).cast("int").alias("blocks"))
     return (
         members.join(sizes, "centre")
@@ -179,7 +220,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     nodes = checkpointed(
         sketched.where("doc_id is not null and node is not null")
         .groupBy("node")
-        .agg(F.min("doc_id").alias("rep"), F.first("keys").alias("keys"))
+        .agg(F.min("doc_id").alias("rep"), F.first("keys").alias("keys"), F.first("symbols").alias("symbols"))
     )
     wanted = source.join(centres(nodes).withColumnRenamed("rep", "doc_id"), "doc_id").select("text", "node", "centres")
     sent = wanted.mapInArrow(_send_sets, "group binary, node binary, found binary")
@@ -188,7 +229,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     labelled = nodes.select("node", "rep").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = labelled.groupBy("root").agg(F.min("rep").alias("component_id"))
     found = labelled.join(least, "root").select("node", "component_id")
-    return sketched.join(found, "node", "left").select(
+    return sketched.select("doc_id", "n_shingles", "node").join(found, "node", "left").select(
         "doc_id",
         "n_shingles",
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"),

@@ -25,6 +25,7 @@ from trialscope.llm.words import covered, rows, run_hashes, word_hashes
 RUN_WORDS = 13
 BLOCK_WORDS = 7
 BYTES_PER_SHARD = 20_000_000
+RUN_BYTES_PER_SHARD = 80_000_000  # only the runs of 13 words near an anchor are sent
 HASHES_PER_MESSAGE = 2_000_000
 
 MESSAGE = "shard int, ids binary, counts binary, hashes binary"
@@ -121,7 +122,7 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
     """
     source = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").cast("binary").alias("text"))
     n_bytes = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_shards = -(-n_bytes // BYTES_PER_SHARD) or 1
+    anchor_shards, run_shards = (-(-n_bytes // size) or 1 for size in (BYTES_PER_SHARD, RUN_BYTES_PER_SHARD))
     spread = source.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "doc_id")
 
     def exchange(sent: DataFrame, settle: Callable[[pa.Table], pa.Table]) -> DataFrame:
@@ -131,7 +132,7 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
     def send_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         long_enough = ((key, word_hashes(text)) for key, text in rows(batches) if key is not None and text)
-        return messages(((key, anchor_codes(w)) for key, w in long_enough if len(w) >= RUN_WORDS), n_shards, np.uint32)
+        return messages(((key, anchor_codes(w)) for key, w in long_enough if len(w) >= RUN_WORDS), anchor_shards, np.uint32)
 
     def send_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def near_anchors() -> Iterator[tuple[int, np.ndarray]]:
@@ -143,7 +144,7 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
                     reach = RUN_WORDS - BLOCK_WORDS + 1
                     yield key, runs[covered(met, reach)[reach - 1 :][: len(runs)]]
 
-        return messages(near_anchors(), n_shards, np.uint64)
+        return messages(near_anchors(), run_shards, np.uint64)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
