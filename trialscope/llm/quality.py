@@ -132,10 +132,11 @@ def judge(
     group = (F.col(f"`{lang}`").alias("lang"), F.col(f"`{source}`").alias("source"))
     ranges = learned_ranges(measured.where(~failed).select(*group, m.alias("m")), spread, min_documents)
     ranges = bounded_broadcast(ranges.select(F.struct("*").alias("accepted_range")))
-    r = F.col("accepted_range")
+    r = ranges["accepted_range"]
     same_group = F.col(f"`{lang}`").eqNullSafe(r["of_lang"]) & F.col(f"`{source}`").eqNullSafe(r["of_source"])
     usual = F.lit(True)
     for name in RATIOS:
         usual &= _ratio(name, m).between(r[name]["low"], r[name]["high"])
     verdict = m.withField("base_failed", failed).withField("kept", ~failed & F.coalesce(usual, F.lit(False)))
-    return measured.join(ranges, same_group, "left").withColumn("quality", verdict).select(*(f"`{name}`" for name in docs.columns if name != "quality"), "quality")
+    judged = measured.join(ranges, same_group, "left").withColumn("quality", verdict).drop(r)
+    return judged.select(*(f"`{name}`" for name in docs.columns if name != "quality"), "quality")
