@@ -47,7 +47,7 @@ def int_texts(draw):
 
 
 def python_lenient_int(text):
-    m = re.fullmatch(r"[ \t\r\n]*([+-]?[0-9]+)(\.[0-9]*)?[ \t\r\n]*", text)
+    m = re.fullmatch(r"[ \t\r\n]*([+-]?[0-9]+)(\.[0-9]+)?[ \t\r\n]*", text)
     if not m:
         return None
     value = int(m.group(1))

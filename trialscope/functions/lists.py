@@ -35,7 +35,7 @@ def split_items(c: str | Column, separator: str = LIST_SEPARATOR) -> Column:
 
 def item_count(c: str | Column, separator: str = LIST_SEPARATOR) -> Column:
     """Number of items in a delimited text: separators plus one; NULL for NULL text."""
-    return F.size(split_items(c, separator))
+    return F.when(_col(c).isNotNull(), F.size(split_items(c, separator)))
 
 
 def drop_empty(items: Column) -> Column:

@@ -19,7 +19,7 @@ DAY_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 MONTH_SHAPE = r"^[0-9]{4}-[0-9]{2}$"
 
 # Whole-text shape of an integer, with an optional fraction that is dropped.
-INTEGER_TEXT = r"^[ \t\r\n]*([+-]?[0-9]+)(\.[0-9]*)?[ \t\r\n]*\z"
+INTEGER_TEXT = r"^[ \t\r\n]*([+-]?[0-9]+)(\.[0-9]+)?[ \t\r\n]*\z"
 
 _STRICT_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _STRICT_MONTH = r"^[0-9]{4}-[0-9]{2}\z"
@@ -33,7 +33,7 @@ def lenient_int(c: str | Column) -> Column:
     """Integer text to int: the signed digits before any decimal point.
 
     `' 45 '` gives 45, `'12.7'` gives 12 and `'-3.9'` gives -3.  Text of any other
-    shape (`'n/a'`, `'1e3'`, `'.5'`, empty text) and values outside the 32-bit
+    shape (`'n/a'`, `'1e3'`, `'.5'`, `'12.'`, empty text) and values outside the 32-bit
     range give NULL.
     """
     digits = F.regexp_extract(_col(c), INTEGER_TEXT, 1)

@@ -24,16 +24,12 @@ def write_typed_table(typed: DataFrame, path: str) -> None:
     overwrite), so a rerun gives the same contents instead of appending a
     second copy; an existing folder from elsewhere is never replaced, and the
     write fails instead.  Rows are
-    range-partitioned by (year, trial_id, row id) first: each task writes one
-    or two year folders, and a year, a trial or a group of identical copies
-    holding a large share of rows is split across several tasks instead of
-    landing in one.
+    gathered by year, and a year with a large share of the rows is split across
+    several tasks instead of landing in one.
     """
     (
         typed.withColumn(PARTITION_COLUMN, F.year("completion_date"))
-        .withColumn("_row", F.monotonically_increasing_id())
-        .repartitionByRange(PARTITION_COLUMN, "trial_id", "_row")
-        .drop("_row")
+        .hint("rebalance", PARTITION_COLUMN)
         .write.mode("overwrite" if path in _WRITTEN_HERE else "errorifexists")
         .option("partitionOverwriteMode", "static")
         .partitionBy(PARTITION_COLUMN)
