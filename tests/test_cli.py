@@ -4,6 +4,8 @@ import tempfile
 
 from trialscope.catalog import QUERIES
 from trialscope.cli import main
+from trialscope.sources.csv_files import write_csv
+from trialscope.sources.tables import trial_export
 
 
 def test_list(capsys):
@@ -22,3 +24,14 @@ def test_run_writes_output(spark, data_root):
     out = tempfile.mkdtemp(prefix="cli-") + "/result"
     assert main(["run", "top_conditions", "--tables", f"{data_root}/sf0.001", "--output", out]) == 0
     assert spark.read.parquet(out).count() == 10
+
+
+def test_report_from_csv(spark, data_root):
+    folder = tempfile.mkdtemp(prefix="cli-report-")
+    export = trial_export(spark, f"{data_root}/sf0.001")
+    write_csv(export, f"{folder}/csv")
+    assert main(["report", "--csv", f"{folder}/csv", "--output", f"{folder}/report"]) == 0
+    report = {(r.section, r.label): r.value for r in spark.read.parquet(f"{folder}/report").collect()}
+    assert report["profile", "n_rows"] == export.count()
+    assert report["profile", "study_type_n_null"] == export.where("study_type is null").count()
+    assert report["study_types", "INTERVENTIONAL"] == export.where("study_type = 'INTERVENTIONAL'").count()

@@ -3,6 +3,8 @@
 import datetime
 import tempfile
 
+import pytest
+
 from trialscope.sources.csv_files import infer_csv_schema, read_csv, read_export_csv, write_csv
 from trialscope.sources.tables import trial_export
 
@@ -114,3 +116,26 @@ def test_edge_csv_answers(spark):
     assert mean_duration(typed, "Start Date", "Completion Date").first()[0] == 231.0
     cohort = keyword_cohort(typed, "Conditions", "diabetes", "Study Status", "COMPLETED", "Completion Date")
     assert [tuple(r) for r in yearly_counts(cohort, "Completion Date").collect()] == [(2021, 1), (2019, 2)]
+
+
+def _csv_folder(*files):
+    import pathlib
+
+    folder = pathlib.Path(tempfile.mkdtemp(prefix="csv-header-"))
+    for i, text in enumerate(files):
+        (folder / f"{i}.csv").write_text(text, encoding="utf-8")
+    return str(folder)
+
+
+def test_columns_are_found_by_header_name(spark):
+    moved = read_csv(spark, _csv_folder("n,more,b,a\n1,x,two,one\n"), "a string, b string, n bigint")
+    assert moved.columns == ["a", "b", "n", "more"]
+    assert [tuple(r) for r in moved.collect()] == [("one", "two", 1, "x")]
+    assert moved.count() == 1 and moved.select("b").first().b == "two"
+
+
+def test_missing_column_and_differing_headers_are_errors(spark):
+    with pytest.raises(ValueError, match="missing from the CSV header: b"):
+        read_csv(spark, _csv_folder("a\n1\n"), "a string, b string")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_csv(spark, _csv_folder("a,b\n1,2\n", "b,a\n2,1\n"), "a string, b string").collect()

@@ -124,10 +124,8 @@ def test_quantiles_are_ranked_durations(spark, folder):
 
 
 def test_persist_never_replaces_a_folder_it_did_not_write(spark, folder):
-    from pyspark.errors import AnalysisException
-
     existing = tempfile.mkdtemp(prefix="not-ours-")
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileExistsError):
         storage.write_typed_table(load_typed(spark, folder), existing)
     fresh = existing + "/table"
     storage.write_typed_table(load_typed(spark, folder), fresh)

@@ -2,6 +2,7 @@
 
     python -m trialscope list
     python -m trialscope run top_conditions --tables /data/registry --show 10
+    python -m trialscope report --csv /data/download.csv --show 100
     spark-submit trialscope/cli.py run latest_trial_versions --tables /data/registry \\
         --output /data/out/current --format parquet
 
@@ -18,6 +19,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from trialscope.catalog import QUERIES, describe
+from trialscope.plans.report import analysis_report_from_csv
 from trialscope.sources.csv_files import write_csv
 
 
@@ -28,9 +30,12 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run one query")
     run.add_argument("query", choices=sorted(QUERIES))
     run.add_argument("--tables", required=True, help="folder holding trial_export and the lookup tables")
-    run.add_argument("--output", help="folder to write the result to (must not exist)")
-    run.add_argument("--format", choices=["parquet", "csv"], default="parquet")
-    run.add_argument("--show", type=int, default=20, help="rows to print when no output folder is given")
+    report = commands.add_parser("report", help="profile a CSV download and answer the four questions")
+    report.add_argument("--csv", required=True, help="export CSV file, or a folder of them")
+    for command in (run, report):
+        command.add_argument("--output", help="folder to write the result to (must not exist)")
+        command.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+        command.add_argument("--show", type=int, default=20, help="rows to print when no output folder is given")
     return parser
 
 
@@ -41,11 +46,14 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name}: {describe(name)}")
         return 0
     spark = (
-        SparkSession.builder.appName(f"trialscope-{args.query}")
+        SparkSession.builder.appName(f"trialscope-{getattr(args, 'query', args.command)}")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
-    result = QUERIES[args.query](spark, args.tables)
+    if args.command == "report":
+        result = analysis_report_from_csv(spark, args.csv)
+    else:
+        result = QUERIES[args.query](spark, args.tables)
     if args.output is None:
         result.show(args.show, truncate=False)
     elif args.format == "csv":

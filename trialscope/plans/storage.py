@@ -5,37 +5,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.utils import AnalysisException
 
 from trialscope.plans.common import load_typed, sql_partial_date
 from trialscope.schema import TYPED_SCHEMA
 from trialscope.session import job_path
+from trialscope.streaming.snapshots import commit_snapshot, committed_folder, last_committed
 
 PARTITION_COLUMN = "completion_year"
 
-# Output folders this process wrote; only these are ever replaced.
-_WRITTEN_HERE: set[str] = set()
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        return bool(spark.read.format("binaryFile").load(path).columns)
+    except AnalysisException:
+        return False
+
+
+def _claim(spark: SparkSession, path: str) -> None:
+    """Mark a new folder as a table of this module; fail on a folder that holds something else."""
+    marker = f"{path.rstrip('/')}/_typed_table"
+    if _exists(spark, marker):
+        return
+    if _exists(spark, path):
+        raise FileExistsError(f"{path} exists and was not written by write_typed_table")
+    spark.range(1).write.parquet(marker)
 
 
 def write_typed_table(typed: DataFrame, path: str) -> None:
     """Write typed export rows as Parquet partitioned by completion year.
 
-    Rows without a typed completion date go to the NULL partition.  Writing
-    again to a folder this process wrote replaces its contents (static
-    overwrite), so a rerun gives the same contents instead of appending a
-    second copy; an existing folder from elsewhere is never replaced, and the
-    write fails instead.  Rows are
-    gathered by year, and a year with a large share of the rows is split across
-    several tasks instead of landing in one.
+    Rows without a typed completion date go to the NULL partition.  Every call,
+    from whatever application, writes a new version below `path` and then makes
+    it the table's contents; older versions stay until someone removes them.
+    A folder that holds anything else is refused.  Rows are gathered by year,
+    and a year with a large share of the rows is split across several tasks
+    instead of landing in one.
     """
-    (
-        typed.withColumn(PARTITION_COLUMN, F.year("completion_date"))
-        .hint("rebalance", PARTITION_COLUMN)
-        .write.mode("overwrite" if path in _WRITTEN_HERE else "errorifexists")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(PARTITION_COLUMN)
-        .parquet(path)
-    )
-    _WRITTEN_HERE.add(path)
+    spark = typed.sparkSession
+    _claim(spark, path)
+    newest = last_committed(spark, path)
+    rows = typed.withColumn(PARTITION_COLUMN, F.year("completion_date")).hint("rebalance", PARTITION_COLUMN)
+    commit_snapshot(rows, path, 0 if newest is None else newest + 1, partition_by=[PARTITION_COLUMN])
 
 
 # The written table: the typed export plus its partition column.
@@ -47,7 +58,7 @@ def partition_row_counts(spark: SparkSession, path: str) -> DataFrame:
 
     The schema is declared, so a table written from no rows reads as empty.
     """
-    table = spark.read.schema(WRITTEN_SCHEMA).parquet(path)
+    table = spark.read.schema(WRITTEN_SCHEMA).parquet(committed_folder(spark, path))
     return table.groupBy(PARTITION_COLUMN).agg(F.count(F.lit(1)).alias("n_rows"))
 
 

@@ -46,8 +46,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def job_path(spark: SparkSession, job: str, source: str) -> str:
     """The folder below the shared folder where `job` keeps its state and output for `source`.
 
-    Stable for one session and source, so a rerun finds its own checkpoint and
-    table again, and distinct for different sources, so they never mix.
+    Built on `spark.checkpoint.dir` itself, so a later application with the same
+    setting finds the job's checkpoint and table again; without the setting it is
+    stable for one application.  Different sources never mix.
     """
+    root = spark.conf.get("spark.checkpoint.dir", None) or shared_root(spark)
     digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return f"{shared_root(spark).rstrip('/')}/{job}-{digest}"
+    return f"{root.rstrip('/')}/{job}-{digest}"

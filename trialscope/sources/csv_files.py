@@ -16,8 +16,9 @@ and read a folder of many files to spread the work.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from trialscope.functions.names import by_name
 from trialscope.schema import EXPORT_SCHEMA
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -47,25 +48,35 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
+def _schema_in_header_order(names: list[str], declared: StructType) -> StructType:
+    """The declared fields where the header has them, other columns as text."""
+    missing = [name for name in declared.names if name not in names]
+    if missing:
+        raise ValueError(f"columns missing from the CSV header: {', '.join(missing)}")
+    return StructType([declared[n] if n in declared.names else StructField(n, StringType()) for n in names])
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
-    schema: StructType | None = None,
+    schema: StructType | str | None = None,
     multi_line: bool = True,
     escape: str = '"',
 ) -> DataFrame:
     """Read header CSV files, with a declared schema or, when `schema` is None, inferred types.
 
     A declared schema skips the inference pass over the data, which matters on
-    large exports.  `escape='"'` reads doubled quotes as written by `write_csv`.
+    large exports.  Its types apply by column name: the header may have the
+    columns in another order, further columns follow the declared ones as text,
+    and a missing one raises an error.  All files must have the same header;
+    reading one that differs fails.  `escape='"'` reads doubled quotes as written by `write_csv`.
     Spark's own default is a backslash, under which a field with a doubled
     quote followed by a comma splits and shifts later columns; pass
     `escape="\\\\"` to get that.  Malformed records become NULL fields instead
     of stopping the job.
     """
-    reader = spark.read.schema(schema) if schema is not None else spark.read.option("inferSchema", True)
-    return (
-        reader.option("header", True)
+    reader = (
+        spark.read.option("header", True)
         .option("multiLine", multi_line)
         .option("quote", '"')
         .option("escape", escape)
@@ -74,8 +85,16 @@ def read_csv(
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("mode", "PERMISSIVE")
-        .csv(path)
     )
+    if schema is None:
+        return reader.option("inferSchema", True).csv(path)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    names = reader.csv(path).columns
+    if not names:  # files without any line
+        return reader.schema(schema).csv(path)
+    found = reader.schema(_schema_in_header_order(names, schema)).option("enforceSchema", False).csv(path)
+    extra = [name for name in names if name not in schema.names]
+    return found.select(*map(by_name, [*schema.names, *extra]))
 
 
 def read_export_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:

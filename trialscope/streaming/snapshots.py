@@ -14,6 +14,7 @@ remove those older than the newest few.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,13 +59,13 @@ def is_committed(spark: SparkSession, path: str, batch_id: int) -> bool:
     return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
 
-def commit_snapshot(df: DataFrame, path: str, batch_id: int) -> None:
+def commit_snapshot(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write `df` as a new snapshot for `batch_id` and record it; a no-op if already committed."""
     spark = df.sparkSession
     if is_committed(spark, path, batch_id):
         return
     folder = f"batch={batch_id}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/{folder}")
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{path.rstrip('/')}/{folder}")
     record = spark.createDataFrame([(batch_id, folder)], "batch_id long, folder string")
     record.write.mode("append").parquet(_commits(path))
 
