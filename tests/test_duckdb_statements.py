@@ -42,6 +42,7 @@ CASES = [
     (conditions.condition_category_frequency, conditions.CONDITION_CATEGORY_FREQUENCY_SQL),
     (conditions.canonical_conditions_by_start_year, conditions.CANONICAL_CONDITIONS_BY_START_YEAR_SQL),
     (conditions.sponsor_top_conditions, conditions.SPONSOR_TOP_CONDITIONS_SQL),
+    (conditions.condition_rollup_by_last_words, conditions.CONDITION_ROLLUP_BY_LAST_WORDS_SQL),
     (conditions.condition_rollup_trend, conditions.CONDITION_ROLLUP_TREND_SQL),
     (categories.funder_type_frequency, categories.FUNDER_TYPE_FREQUENCY_SQL),
     (categories.enrollment_distribution, categories.ENROLLMENT_DISTRIBUTION_SQL),

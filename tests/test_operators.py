@@ -247,3 +247,13 @@ def test_generic_operators_accept_awkward_column_names(spark):
     assert ranked.count() == 2
     latest = {r[0]: r[2] for r in latest_versions(df, "grp.name", "at time").collect()}
     assert latest == {"a": 2, "b": 3}
+
+
+def test_longer_items_count_under_their_last_words(spark):
+    from trialscope.operators.frequency import roll_up_by_last_words
+
+    rows = [("stage i prostate cancer", 2), ("prostate cancer", 5), ("cancer", 1), ("breast cancer", 4), ("precancer", 7)]
+    found = roll_up_by_last_words(spark.createDataFrame(rows, "item string, n long"), "item", "n", "total")
+    assert {r.item: r.total for r in found.collect()} == {
+        "stage i prostate cancer": 2, "prostate cancer": 7, "cancer": 12, "breast cancer": 4, "precancer": 7
+    }

@@ -50,6 +50,7 @@ QUERIES: dict[str, Query] = {
     "canonical_condition_top": conditions.canonical_condition_top,
     "condition_category_frequency": conditions.condition_category_frequency,
     "canonical_conditions_by_start_year": conditions.canonical_conditions_by_start_year,
+    "condition_rollup_by_last_words": conditions.condition_rollup_by_last_words,
     "condition_rollup_trend": conditions.condition_rollup_trend,
     "sponsor_top_conditions": conditions.sponsor_top_conditions,
     "distinct_condition_count_approx": conditions.distinct_condition_count_approx,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trialscope.functions.lists import item_count, normalized_item
 from trialscope.operators.cooccurrence import top_pairs
-from trialscope.operators.frequency import explode_items, ranking, top_k, top_items, top_per_group
+from trialscope.operators.frequency import explode_items, ranking, roll_up_by_last_words, top_items, top_k, top_per_group
 from trialscope.operators.lookup import bounded_broadcast
 from trialscope.functions.parsing import partial_date
 from trialscope.operators.versions import latest_values
@@ -64,6 +64,25 @@ WHERE condition <> '' GROUP BY condition ORDER BY frequency DESC, condition LIMI
 """
 
 
+def condition_rollup_by_last_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Each condition's frequency, alone and with all longer conditions that end in it, such as its stages."""
+    items = explode_items(trial_export(spark, folder), "conditions", "raw")
+    normalized = items.select(normalized_item(F.col("raw")).alias("condition")).where(F.col("condition") != "")
+    counts = normalized.groupBy("condition").agg(F.count(F.lit(1)).alias("frequency"))
+    totals = roll_up_by_last_words(counts, "condition", "frequency", "frequency_with_longer")
+    return totals.orderBy(*ranking("frequency_with_longer", ["condition"]))
+
+
+CONDITION_ROLLUP_BY_LAST_WORDS_SQL = f"""
+WITH counts AS (SELECT condition, COUNT(*) AS frequency
+                FROM (SELECT {_SQL_NORMALIZE} AS condition FROM ({_SQL_ITEMS}))
+                WHERE condition <> '' GROUP BY condition)
+SELECT a.condition, a.frequency, CAST(SUM(b.frequency) AS BIGINT) AS frequency_with_longer
+FROM counts a JOIN counts b ON b.condition = a.condition OR ends_with(b.condition, ' ' || a.condition)
+GROUP BY a.condition, a.frequency ORDER BY frequency_with_longer DESC, a.condition
+"""
+
+
 def top_conditions_by_study_type(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Ranks 1 to k of condition items within each study type (NULL a type of its own)."""
     items = explode_items(trial_export(spark, folder), "conditions", "condition", keep=["study_type"])
