@@ -5,7 +5,7 @@ import tempfile
 
 import pytest
 
-from trialscope.sources.csv_files import infer_csv_schema, read_csv, read_export_csv, write_csv
+from trialscope.sources.csv_files import infer_csv_schema, read_csv, read_csv_downloads, read_export_csv, write_csv
 from trialscope.sources.tables import trial_export
 
 SCHEMA = "a string, b string, n bigint, t timestamp_ntz"
@@ -139,3 +139,12 @@ def test_missing_column_and_differing_headers_are_errors(spark):
         read_csv(spark, _csv_folder("a\n1\n"), "a string, b string")
     with pytest.raises(Exception, match="(?i)header"):
         read_csv(spark, _csv_folder("a,b\n1,2\n", "b,a\n2,1\n"), "a string, b string").collect()
+
+
+def test_downloads_are_read_each_by_its_own_header(spark):
+    folder = _csv_folder("a,b\n1,\"x\ny\"\n", "more,b,a\nm,y,2\n", "a,b\n3,z\n", "")
+    found = read_csv_downloads(spark, folder, "a string, b string")
+    assert found.columns == ["a", "b", "more"]
+    assert sorted(map(tuple, found.collect()), key=str) == [("1", "x\ny", None), ("2", "y", "m"), ("3", "z", None)]
+    with pytest.raises(ValueError, match="missing from the CSV header: b"):
+        read_csv_downloads(spark, _csv_folder("a,b\n1,2\n", "a\n1\n"), "a string, b string")

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.helpers import assert_same_rows, duck
-from trialscope.plans import categories, cohorts, conditions, durations, prepare, quality, versions
+from trialscope.plans import categories, cohorts, conditions, durations, participation, prepare, quality, storage, versions
 
 CASES = [
     (prepare.export_row_count, prepare.EXPORT_ROW_COUNT_SQL),
@@ -70,6 +70,13 @@ CASES = [
     (versions.status_transitions, versions.STATUS_TRANSITIONS_SQL),
     (versions.distinct_trial_type_frequency, versions.DISTINCT_TRIAL_TYPE_FREQUENCY_SQL),
     (versions.export_file_row_counts, versions.EXPORT_FILE_ROW_COUNTS_SQL),
+    (conditions.condition_word_rollup, conditions.CONDITION_WORD_ROLLUP_SQL),
+    (cohorts.diabetes_completion_progress, cohorts.DIABETES_COMPLETION_PROGRESS_SQL),
+    (prepare.export_file_checks, prepare.EXPORT_FILE_CHECKS_SQL),
+    (participation.organisation_activity, participation.ORGANISATION_ACTIVITY_SQL),
+    (participation.recruiting_trials_by_country, participation.RECRUITING_TRIALS_BY_COUNTRY_SQL),
+    (storage.registry_relational_tables, storage.REGISTRY_RELATIONAL_TABLES_SQL),
+    (versions.trial_change_log, versions.TRIAL_CHANGE_LOG_SQL),
     (quality.domain_violations, quality.DOMAIN_VIOLATIONS_SQL),
     (quality.shifted_row_quarantine, quality.SHIFTED_ROW_QUARANTINE_SQL),
 ]
@@ -131,6 +138,7 @@ LOOKUP_CASES = [
         "canonical_conditions_by_start_year",
         "condition_rollup_trend",
         "keyword_cohorts_by_year",
+        "recruiting_trials_by_country",
         "domain_violations",
         "shifted_row_quarantine",
         "funder_type_frequency",

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialscope.plans import categories, cohorts, conditions, durations, prepare, quality, storage, versions
+from trialscope.plans import categories, cohorts, conditions, durations, participation, prepare, quality, storage, versions
 from trialscope.streaming import ingest, latest, trend
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -82,6 +82,13 @@ QUERIES: dict[str, Query] = {
     "domain_violations": quality.domain_violations,
     "shifted_row_quarantine": quality.shifted_row_quarantine,
     "persist_clean_trials": storage.persist_clean_trials,
+    "condition_word_rollup": conditions.condition_word_rollup,
+    "diabetes_completion_progress": cohorts.diabetes_completion_progress,
+    "export_file_checks": prepare.export_file_checks,
+    "organisation_activity": participation.organisation_activity,
+    "recruiting_trials_by_country": participation.recruiting_trials_by_country,
+    "registry_relational_tables": storage.registry_relational_tables,
+    "trial_change_log": versions.trial_change_log,
     "streaming_registry_ingest": ingest.streaming_registry_ingest,
     "streaming_diabetes_trend": trend.streaming_diabetes_trend,
     "streaming_latest_versions": latest.streaming_latest_versions,

@@ -53,6 +53,11 @@ def normalized_item(c: str | Column) -> Column:
     return F.lower(trim_blanks(c))
 
 
+def spaced_words(c: str | Column) -> Column:
+    """The words of a text in Unicode lower case, joined by single spaces; blanks of any kind separate words."""
+    return F.trim(F.regexp_replace(F.lower(_col(c)), f"{_BLANK}+", " "))
+
+
 def site_country(site: Column) -> Column:
     """Country of a `Facility, City, Country` site: all text after its second `, `.
 

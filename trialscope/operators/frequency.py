@@ -92,9 +92,12 @@ def top_per_group(
     )
 
 
-def roll_up_by_last_words(counts: DataFrame, item_col: str, count_col: str, total_col: str) -> DataFrame:
+def roll_up_by_last_words(
+    counts: DataFrame, item_col: str, count_col: str, total_col: str, longer_col: str = "n_longer"
+) -> DataFrame:
     """`counts` with `total_col`: the item's own count plus those of all longer items that end in it.
 
+    `longer_col` is the number of these longer items.
     `counts` must hold one row per item.  Only whole words count: `stage i prostate
     cancer` adds to `prostate cancer` and `cancer` where these are items themselves.
     Every item offers its endings, which are summed before they meet the items, so
@@ -105,5 +108,7 @@ def roll_up_by_last_words(counts: DataFrame, item_col: str, count_col: str, tota
         F.sequence(F.lit(1), F.size(words)), lambda i: F.array_join(F.slice(words, i, F.size(words)), " ")
     )
     offered = counts.select(F.explode(endings).alias(item_col), by_name(count_col).alias("_n"))
-    totals = offered.groupBy(by_name(item_col).alias(item_col)).agg(F.sum("_n").alias(total_col))
+    totals = offered.groupBy(by_name(item_col).alias(item_col)).agg(
+        (F.count(F.lit(1)) - 1).alias(longer_col), F.sum("_n").alias(total_col)
+    )
     return counts.join(totals, item_col)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialscope.functions.calendar import half_even_percent
@@ -81,6 +81,35 @@ def null_share(df: DataFrame) -> DataFrame:
     )
 
 
+def checks_by_group(
+    df: DataFrame, group_col: str, values: Mapping[str, Column], conforming: Mapping[str, Column]
+) -> DataFrame:
+    """One row per group and named value: its rows, NULLs and rows that meet a condition.
+
+    `values` gives what must not be NULL, such as typed columns, and `conforming`
+    a condition for some of them; n_conforming and pct_conforming (rounded half to
+    even) are NULL for the others.  One aggregate over one scan.
+    """
+    counts = [F.count(F.lit(1)).alias("n_rows")]
+    checks = []
+    for i, (name, value) in enumerate(values.items()):
+        counts.append(F.count_if(value.isNull()).alias(f"null{i}"))
+        if name in conforming:
+            counts.append(F.count_if(conforming[name]).alias(f"fit{i}"))
+        fit = F.col(f"fit{i}") if name in conforming else F.lit(None).cast("bigint")
+        checks.append(F.struct(F.lit(name).alias("column_name"), F.col(f"null{i}").alias("n_null"), fit.alias("n_conforming")))
+    per_group = df.groupBy(by_name(group_col).alias(group_col)).agg(*counts)
+    rows = per_group.select(by_name(group_col), "n_rows", F.inline(F.array(*checks)))
+    return rows.select(
+        by_name(group_col),
+        "column_name",
+        "n_rows",
+        "n_null",
+        "n_conforming",
+        half_even_percent("n_conforming", "n_rows").alias("pct_conforming"),
+    )
+
+
 def preview(
     df: DataFrame, n: int = 5, cols: Sequence[str] | None = None, order_by: Sequence[str] | None = None
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialscope.functions.names import by_name
@@ -65,20 +65,11 @@ def duplicate_rows(df: DataFrame, key_cols: Sequence[str], alias: str = "n_copie
     return counts.where(F.col(alias) > 1)
 
 
-def transitions(
-    df: DataFrame,
-    key: str,
-    order_col: str,
-    value_col: str,
-    from_alias: str = "from_value",
-    to_alias: str = "to_value",
-    count_alias: str = "n_transitions",
-) -> DataFrame:
-    """How often `value_col` went from one value to another between consecutive versions.
+def consecutive_versions(df: DataFrame, key: str, order_col: str, value: Column) -> DataFrame:
+    """Each version of a key beside the one before it: key, before, after, old and new.
 
-    Copies collapse first (one row per key and capture time), then each
-    version is paired with the previous one of its key.  Pairs whose value
-    stayed the same are counted too; NULL is a value of its own.
+    `before` and `after` are capture times, `old` and `new` the values of `value`.
+    Copies collapse first (one row per key and capture time); first versions have no row.
 
     The versions are range-partitioned on (key, capture time), so a key with
     a very large number of versions is split over several partitions instead
@@ -88,9 +79,7 @@ def transitions(
     """
     # Rows equal in key and capture time are copies, so de-duplicating on all
     # three columns keeps one row per version, with a hash aggregate.
-    versions = df.select(
-        by_name(key).alias("_k"), by_name(order_col).alias("_t"), by_name(value_col).alias("_v")
-    ).distinct()
+    versions = df.select(by_name(key).alias("_k"), by_name(order_col).alias("_t"), value.alias("_v")).distinct()
     # Checkpointed, so both uses below see the same rows in the same partitions.
     shared_root(df.sparkSession)
     ordered = versions.repartitionByRange("_k", "_t").checkpoint(eager=True)
@@ -98,8 +87,11 @@ def transitions(
 
     in_chunk = Window.partitionBy("_part", "_k").orderBy("_t")
     paired = chunks.select(
-        F.lag("_v").over(in_chunk).alias(from_alias),
-        F.col("_v").alias(to_alias),
+        F.col("_k").alias("key"),
+        F.lag("_t").over(in_chunk).alias("before"),
+        F.col("_t").alias("after"),
+        F.lag("_v").over(in_chunk).alias("old"),
+        F.col("_v").alias("new"),
         (F.row_number().over(in_chunk) > 1).alias("_has_previous"),
     ).where("_has_previous")
 
@@ -115,7 +107,57 @@ def transitions(
     crossing = edges.select(F.lag("_last").over(along).alias("_prev"), "_first").where(
         F.col("_prev._k") == F.col("_first._k")
     )
-    crossing = crossing.select(F.col("_prev._v").alias(from_alias), F.col("_first._v").alias(to_alias))
+    crossing = crossing.select(
+        F.col("_first._k").alias("key"),
+        F.col("_prev._t").alias("before"),
+        F.col("_first._t").alias("after"),
+        F.col("_prev._v").alias("old"),
+        F.col("_first._v").alias("new"),
+    )
+    return paired.drop("_has_previous").unionByName(crossing)
+
+
+def transitions(
+    df: DataFrame,
+    key: str,
+    order_col: str,
+    value_col: str,
+    from_alias: str = "from_value",
+    to_alias: str = "to_value",
+    count_alias: str = "n_transitions",
+) -> DataFrame:
+    """How often `value_col` went from one value to another between consecutive versions.
+
+    Pairs whose value stayed the same are counted too; NULL is a value of its own.
+    """
+    pairs = consecutive_versions(df, key, order_col, by_name(value_col))
+    return pairs.groupBy(F.col("old").alias(from_alias), F.col("new").alias(to_alias)).agg(
+        F.count(F.lit(1)).alias(count_alias)
+    )
+
 
-    pairs = paired.select(from_alias, to_alias).unionByName(crossing)
-    return pairs.groupBy(from_alias, to_alias).agg(F.count(F.lit(1)).alias(count_alias))
+def change_log(df: DataFrame, key: str, order_col: str, cols: Sequence[str]) -> DataFrame:
+    """One row per text column in `cols` that differs between consecutive versions of a key.
+
+    Returns the key, `order_col` of the later version, column_name,
+    `previous_<order_col>`, old_value and new_value.  NULL equals NULL and
+    differs from every text.
+    """
+    pairs = consecutive_versions(df, key, order_col, F.struct(*[by_name(c).alias(c) for c in cols]))
+    fields = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.col("old").getField(c).alias("old_value"),
+            F.col("new").getField(c).alias("new_value"),
+        )
+        for c in cols
+    ]
+    changed = F.filter(F.array(*fields), lambda f: ~f["old_value"].eqNullSafe(f["new_value"]))
+    return pairs.select("key", "before", "after", F.inline(changed)).select(
+        F.col("key").alias(key),
+        F.col("after").alias(order_col),
+        "column_name",
+        F.col("before").alias(f"previous_{order_col}"),
+        "old_value",
+        "new_value",
+    )

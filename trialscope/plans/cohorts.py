@@ -206,3 +206,46 @@ typed AS (SELECT * REPLACE ({sql_partial_date('completion_date')} AS completion_
 SELECT CAST(year(completion_date) AS INTEGER) AS year, COUNT(*) AS n_trials
 FROM typed WHERE {_sql_cohort('diabetes')} GROUP BY 1 ORDER BY year DESC
 """
+
+
+def diabetes_completion_progress(spark: SparkSession, folder: str, keyword: str = "diabetes") -> DataFrame:
+    """Share of the trials started in a year that were completed, by years since that start year.
+
+    Tells fewer starts from trials that are still under way.  Each trial is judged by
+    its latest capture; years run up to that of the newest capture in the table.
+    """
+    export = trial_export(spark, folder)
+    columns = ["conditions", "study_status", "start_date", "completion_date"]
+    latest = latest_values(export, "trial_id", "exported_at", columns)
+    end = F.year(partial_date("completion_date"))
+    cohort = latest.where(mentions("conditions", keyword)).select(
+        F.year(partial_date("start_date")).alias("start_year"),
+        F.when(F.col("study_status") == COMPLETED, end).alias("end_year"),
+    )
+    counts = cohort.where("start_year IS NOT NULL").groupBy("start_year", "end_year").agg(F.count(F.lit(1)).alias("n"))
+    # One entry per year of completion, so these lists stay short at any scale.
+    years = counts.groupBy("start_year").agg(
+        F.sum("n").alias("n_started"), F.collect_list(F.struct("end_year", "n")).alias("ends")
+    )
+    last_year = export.agg(F.year(F.max("exported_at"))).scalar()
+    spans = years.withColumn("span", last_year - F.col("start_year")).where("span >= 0")
+    cells = spans.withColumn("years_elapsed", F.explode(F.sequence(F.lit(0), F.col("span"))))
+    ended = F.filter("ends", lambda e: e["end_year"] <= F.col("start_year") + F.col("years_elapsed"))
+    n_completed = F.aggregate(ended, F.lit(0).cast("long"), lambda total, e: total + e["n"])
+    return cells.select("start_year", "years_elapsed", "n_started", n_completed.alias("n_completed")).withColumn(
+        "completed_share", F.col("n_completed") / F.col("n_started")
+    )
+
+
+DIABETES_COMPLETION_PROGRESS_SQL = f"""
+WITH latest AS (SELECT * FROM trial_export
+                QUALIFY row_number() OVER (PARTITION BY trial_id ORDER BY exported_at DESC) = 1),
+cohort AS (SELECT year({sql_partial_date('start_date')}) AS start_year,
+                  CASE WHEN study_status = 'COMPLETED' THEN year({sql_partial_date('completion_date')}) END AS end_year
+           FROM latest WHERE contains(lower(conditions), 'diabetes')),
+cells AS (SELECT *, unnest(range(0, (SELECT year(max(exported_at)) FROM trial_export) - start_year + 1)) AS years_elapsed
+          FROM cohort WHERE start_year IS NOT NULL)
+SELECT CAST(start_year AS INTEGER) AS start_year, CAST(years_elapsed AS INTEGER) AS years_elapsed, COUNT(*) AS n_started,
+       COUNT(*) FILTER (end_year <= start_year + years_elapsed) AS n_completed, n_completed / n_started AS completed_share
+FROM cells GROUP BY 1, 2
+"""

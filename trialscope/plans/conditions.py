@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialscope.functions.lists import item_count, normalized_item
+from trialscope.functions.lists import item_count, normalized_item, spaced_words
 from trialscope.operators.cooccurrence import top_pairs
 from trialscope.operators.frequency import explode_items, ranking, roll_up_by_last_words, top_items, top_k, top_per_group
 from trialscope.operators.lookup import bounded_broadcast
@@ -69,7 +69,7 @@ def condition_rollup_by_last_words(spark: SparkSession, folder: str) -> DataFram
     items = explode_items(trial_export(spark, folder), "conditions", "raw")
     normalized = items.select(normalized_item(F.col("raw")).alias("condition")).where(F.col("condition") != "")
     counts = normalized.groupBy("condition").agg(F.count(F.lit(1)).alias("frequency"))
-    totals = roll_up_by_last_words(counts, "condition", "frequency", "frequency_with_longer")
+    totals = roll_up_by_last_words(counts, "condition", "frequency", "frequency_with_longer").drop("n_longer")
     return totals.orderBy(*ranking("frequency_with_longer", ["condition"]))
 
 
@@ -83,6 +83,27 @@ GROUP BY a.condition, a.frequency ORDER BY frequency_with_longer DESC, a.conditi
 """
 
 
+def condition_word_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each condition's frequency and that of all narrower conditions, whatever blanks separate their words.
+
+    A narrower condition has further words in front: `stage i prostate cancer` under `prostate cancer`.
+    """
+    items = explode_items(trial_export(spark, folder), "conditions", "raw")
+    terms = items.groupBy("raw").agg(F.count(F.lit(1)).alias("n")).select(spaced_words("raw").alias("condition"), "n")
+    counts = terms.where(F.col("condition") != "").groupBy("condition").agg(F.sum("n").alias("frequency"))
+    rolled = roll_up_by_last_words(counts, "condition", "frequency", "rollup_frequency", longer_col="n_narrower")
+    return rolled.select("condition", "frequency", "n_narrower", "rollup_frequency")
+
+
+CONDITION_WORD_ROLLUP_SQL = f"""
+WITH terms AS (SELECT trim(regexp_replace(lower(item), '[ \\t\\n\\r\\x{{A0}}]+', ' ', 'g'), ' ') AS condition FROM ({_SQL_ITEMS})),
+counts AS (SELECT condition, COUNT(*) AS frequency FROM terms WHERE condition <> '' GROUP BY condition)
+SELECT a.condition, a.frequency, COUNT(b.condition) AS n_narrower,
+       CAST(a.frequency + COALESCE(SUM(b.frequency), 0) AS BIGINT) AS rollup_frequency
+FROM counts a LEFT JOIN counts b ON ends_with(b.condition, ' ' || a.condition) GROUP BY a.condition, a.frequency
+"""
+
+
 def top_conditions_by_study_type(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Ranks 1 to k of condition items within each study type (NULL a type of its own)."""
     items = explode_items(trial_export(spark, folder), "conditions", "condition", keep=["study_type"])

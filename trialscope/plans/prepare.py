@@ -12,8 +12,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialscope.functions.parsing import DAY_SHAPE, MONTH_SHAPE, lenient_int, partial_date
-from trialscope.operators.profiling import format_conformance, null_profile, null_share, row_count
+from trialscope.functions.parsing import (
+    DAY_SHAPE,
+    MONTH_SHAPE,
+    is_day_shaped,
+    is_month_shaped,
+    lenient_int,
+    partial_date,
+)
+from trialscope.operators.profiling import checks_by_group, format_conformance, null_profile, null_share, row_count
 from trialscope.operators.quality import parse_failures
 from trialscope.plans.common import (
     SQL_DAY_SHAPE,
@@ -198,3 +205,28 @@ DATE_PARSE_FAILURES_SQL = " UNION ALL ".join(
 
 
 REGISTRY_PREPARE_SQL = f"WITH {SQL_TYPED} SELECT * FROM typed"
+
+
+def export_file_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per export file and column: rows, NULLs after typing and well-shaped dates, to find files with bad data."""
+    typed = {c: _typed_expr(c) for c in EXPORT_COLUMNS}
+    shaped = {c: is_day_shaped(c) | is_month_shaped(c) for c in TYPED_DATE_COLUMNS}
+    return checks_by_group(trial_export(spark, folder), "file_id", typed, shaped)
+
+
+def _sql_file_check(c: str) -> str:
+    fit = "CAST(NULL AS BIGINT)"
+    if c in TYPED_DATE_COLUMNS:
+        fit = f"COUNT(*) FILTER (regexp_matches(r.{c}, '{SQL_DAY_SHAPE}') OR regexp_matches(r.{c}, '{SQL_MONTH_SHAPE}'))"
+    value = {"enrollment": sql_lenient_int, **dict.fromkeys(TYPED_DATE_COLUMNS, sql_partial_date)}.get(c, str)(f"r.{c}")
+    return (
+        f"SELECT r.file_id, '{c}' AS column_name, COUNT(*) AS n_rows, COUNT_IF({value} IS NULL) AS n_null, "
+        f"{fit} AS n_conforming FROM trial_export r GROUP BY r.file_id"
+    )
+
+
+EXPORT_FILE_CHECKS_SQL = (
+    f"SELECT *, {sql_half_even_percent('n_conforming', 'n_rows')} AS pct_conforming FROM ("
+    + " UNION ALL ".join(map(_sql_file_check, EXPORT_COLUMNS))
+    + ")"
+)

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialscope.operators.frequency import ranking
-from trialscope.operators.versions import duplicate_rows, latest_values, latest_versions, transitions
-from trialscope.schema import EXPORT_COLUMNS
+from trialscope.operators.versions import change_log, duplicate_rows, latest_values, latest_versions, transitions
+from trialscope.schema import EXPORT_COLUMNS, TEXT_COLUMNS
 from trialscope.sources.tables import export_files, trial_export
 
 KEY, CAPTURED = "trial_id", "exported_at"
@@ -70,6 +70,28 @@ SELECT from_status, to_status, COUNT(*) AS n_transitions FROM paired WHERE pos >
 """
 
 
+RECORD_COLUMNS = [c for c in TEXT_COLUMNS if c != KEY]
+
+
+def trial_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field that changed between consecutive captures of a trial, with its old and new value."""
+    return change_log(trial_export(spark, folder), KEY, CAPTURED, RECORD_COLUMNS)
+
+
+_SQL_CHANGES = " UNION ALL ".join(
+    f"SELECT trial_id, exported_at, '{c}' AS column_name, previous.exported_at AS previous_exported_at, "
+    f"previous.{c} AS old_value, {c} AS new_value FROM paired WHERE previous.{c} IS DISTINCT FROM {c}"
+    for c in RECORD_COLUMNS
+)
+TRIAL_CHANGE_LOG_SQL = f"""
+WITH versions AS (SELECT DISTINCT ON (trial_id, exported_at) * FROM trial_export),
+ordered AS (SELECT *, lag(versions) OVER (PARTITION BY trial_id ORDER BY exported_at) AS previous,
+                   row_number() OVER (PARTITION BY trial_id ORDER BY exported_at) AS pos FROM versions),
+paired AS (SELECT * FROM ordered WHERE pos > 1)
+{_SQL_CHANGES}
+"""
+
+
 def distinct_trial_type_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Trials per study type, each trial judged by its latest capture."""
     latest = latest_values(trial_export(spark, folder), KEY, CAPTURED, ["study_type"])

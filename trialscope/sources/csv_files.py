@@ -15,7 +15,11 @@ and read a folder of many files to spread the work.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from trialscope.functions.names import by_name
@@ -58,7 +62,7 @@ def _schema_in_header_order(names: list[str], declared: StructType) -> StructTyp
 
 def read_csv(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     schema: StructType | str | None = None,
     multi_line: bool = True,
     escape: str = '"',
@@ -69,7 +73,7 @@ def read_csv(
     large exports.  Its types apply by column name: the header may have the
     columns in another order, further columns follow the declared ones as text,
     and a missing one raises an error.  All files must have the same header;
-    reading one that differs fails.  `escape='"'` reads doubled quotes as written by `write_csv`.
+    reading one that differs fails (see `read_csv_downloads`).  `escape='"'` reads doubled quotes as written by `write_csv`.
     Spark's own default is a backslash, under which a field with a doubled
     quote followed by a comma splits and shifts later columns; pass
     `escape="\\\\"` to get that.  Malformed records become NULL fields instead
@@ -97,6 +101,27 @@ def read_csv(
     return found.select(*map(by_name, [*schema.names, *extra]))
 
 
+def read_csv_downloads(spark: SparkSession, folder: str, schema: StructType | str = EXPORT_SCHEMA) -> DataFrame:
+    """Read all CSV files in and below `folder`, each by its own header.
+
+    Headers may differ in the order of columns and in extra columns; these are
+    text, and NULL for files without them.  A file that lacks a declared column
+    raises an error that names the column.  A header must not hold line breaks.
+    Files with equal headers are read together, and the headers are found in one
+    distributed pass.
+    """
+    lines = spark.read.option("recursiveFileLookup", True).text(folder)
+    starts = lines.where("_metadata.file_block_start = 0").select(
+        F.col("_metadata.file_path").alias("path"), "value", F.monotonically_increasing_id().alias("line")
+    )
+    headers = starts.groupBy("path").agg(F.min_by("value", "line").alias("header"))
+    layouts = headers.groupBy("header").agg(F.collect_list("path").alias("paths")).orderBy("header").collect()
+    if not layouts:
+        return spark.createDataFrame([], schema)
+    tables = [read_csv(spark, [unquote(path) for path in layout.paths], schema) for layout in layouts]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+
 def read_export_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read registry export CSV files into the twenty text columns, `file_id` and `exported_at`."""
     return read_csv(spark, path, EXPORT_SCHEMA, multi_line=multi_line)
