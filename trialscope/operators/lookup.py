@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Lookups up to this many rows are shipped whole to every executor.
 BROADCAST_ROW_LIMIT = 100_000
+# The same for all items together of lookups that hold a list per row.
+BROADCAST_ITEM_LIMIT = 2_000_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
@@ -25,3 +27,10 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     (with adaptive skew splitting), so results never depend on the size.
     """
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
+def broadcast_lists(df: DataFrame, lists: str, max_items: int | None = None) -> DataFrame:
+    """`bounded_broadcast` for a table whose column `lists` holds arrays of numbers: their items are bounded as well."""
+    limit = BROADCAST_ITEM_LIMIT if max_items is None else max_items
+    items = df.agg(F.sum(F.size(lists).cast("long"))).first()[0] or 0
+    return bounded_broadcast(df) if items <= limit else df
