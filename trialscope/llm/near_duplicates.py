@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from trialscope.llm.components import components
 from trialscope.llm.shared import checkpointed
-from trialscope.llm.words import multipliers, rows, run_hashes, word_hashes
+from trialscope.llm.words import mixed, multipliers, rows, run_hashes, word_hashes
 from trialscope.operators.lookup import bounded_broadcast
 
 SHINGLE_WORDS = 5
@@ -40,7 +40,7 @@ CHUNKS, CHUNK_SYMBOLS = 8, 4
 FACTORS = multipliers(CHUNKS * CHUNK_SYMBOLS, seed=1)[:, None]
 OFFSETS = multipliers(CHUNKS * CHUNK_SYMBOLS, seed=2)[:, None]
 MOST_DIFFERENT = 19  # symbols; more differ in 8 of a million pairs with a similarity of 0.75
-BLOCK_NODES = 4000  # about the most that a part of a group holds
+BLOCK_NODES, BLOCK_BYTES = 4000, 16_000_000  # about the most that a part of a group holds
 
 
 def shingles(text: bytes | None) -> np.ndarray:
@@ -54,11 +54,14 @@ def node_of(found: np.ndarray) -> bytes:
 
 
 def signature(found: np.ndarray) -> np.ndarray:
-    """For each of 32 hash functions the top 16 bits of the smallest value over the set."""
+    """For each of 32 hash functions 16 bits of the smallest value over the set.
+
+    The smallest value of a large set starts with zeros, so its bits are mixed first.
+    """
     least = np.full(len(FACTORS), 2**64 - 1, np.uint64)
     for start in range(0, len(found), 1024):
         least = np.minimum(least, (found[None, start : start + 1024] * FACTORS + OFFSETS).min(axis=1))
-    return least >> np.uint64(48)
+    return mixed(least) >> np.uint64(48)
 
 
 def search_keys(symbols: np.ndarray) -> np.ndarray:
@@ -136,7 +139,7 @@ def _send_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = shingles(text)
         if node_of(found) != node:
             continue  # another row with the same id
-        at_once = max(1, min(64, 16_000_000 // found.nbytes))
+        at_once = max(1, min(64, BLOCK_BYTES // found.nbytes))
         for start in range(0, len(groups), at_once):
             part = groups[start : start + at_once]
             yield pa.RecordBatch.from_arrays(
@@ -206,7 +209,7 @@ def _compared(source: DataFrame, nodes: DataFrame, placed: DataFrame) -> DataFra
 
 
 def _blocks(n: Column, n_bytes: Column) -> Column:
-    return F.ceil(n / BLOCK_NODES).cast("int")
+    return F.greatest(F.ceil(n / BLOCK_NODES), F.ceil(n_bytes / BLOCK_BYTES)).cast("int")
 
 
 def _numbers(n: Column) -> Column:
