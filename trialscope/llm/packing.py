@@ -93,7 +93,7 @@ def tokenised_pieces(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer_dir).encode
+        encode = encoder(tokenizer_dir).encode_special
         end = np.uint32(END_TOKEN).tobytes()
         for batch in batches:
             found = []

@@ -12,6 +12,8 @@ import tiktoken
 # The vocabulary's pattern for cutting text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
+# The vocabulary's one special token.
+END_OF_TEXT, END_OF_TEXT_ID = "<|endoftext|>", 50256
 
 
 def tokenizer_folder(folder: str | None) -> str:
@@ -50,7 +52,12 @@ class Encoder(dict):
             self[word] = ids
         return ids
 
+    def encode_special(self, text: str) -> bytes:
+        """Like `encode`, but END_OF_TEXT in the text is its own id, as the vocabulary's tokenizer has it."""
+        return array("I", [END_OF_TEXT_ID]).tobytes().join(map(self.encode, text.split(END_OF_TEXT)))
+
     def encode(self, text: str) -> bytes:
+        """The ids of a text, in which END_OF_TEXT is ordinary characters; so its id can part texts."""
         first, *others = text.split(" ")
         if not first or first[-1].isspace():
             return self._plain(text)
