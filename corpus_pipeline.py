@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialscope.llm import contamination, lines, near_duplicates, packing, quality
+from trialscope.llm.shared import checkpointed
 from trialscope.session import scratch_path
 from trialscope.sources.tables import read_table
 
@@ -28,16 +29,27 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return cleaned.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """`docs` with `row_key`, which no two rows share: doc_id if that is so, else a number, kept with a copy of the rows."""
+    rows, ids = docs.groupBy("doc_id").count().agg(F.sum("count"), F.count("doc_id")).first()
+    if (rows or 0) == ids:
+        return docs.withColumn("row_key", F.col("doc_id"))
+    return checkpointed(docs.withColumn("row_key", F.monotonically_increasing_id()))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    repeats = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(repeats, "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_key(docs)
+    repeats = near_duplicates.near_duplicates(keyed, "row_key").where("not kept").select(F.col("doc_id").alias("row_key"))
+    return keyed.join(repeats, "row_key", "left_anti").select(docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    overlap = contamination.benchmark_overlap(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(overlap.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_key(docs)
+    overlap = contamination.benchmark_overlap(keyed, read_table(spark, folder, "benchmark"), "row_key")
+    met = overlap.where("contaminated").select(F.col("doc_id").alias("row_key"))
+    return keyed.join(met, "row_key", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,0 +1,23 @@
+"""Stages of the corpus pipeline on small made-up tables."""
+
+import pytest
+
+import corpus_pipeline
+
+PASSAGE = "twelve words in a row that stand in the benchmark as well"
+
+
+@pytest.fixture
+def docs(spark):
+    rows = [(None, f"so {PASSAGE}"), (None, "clean text"), (1, f"and then there are {PASSAGE}"), (1, "other text"), (2, "clean text"), (2, "clean text")]
+    return spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+
+
+def test_rows_with_missing_and_repeated_ids_are_judged_one_by_one(spark, docs, tmp_path):
+    spark.createDataFrame([(1, PASSAGE)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    clean = corpus_pipeline.keep_uncontaminated(spark, docs, str(tmp_path))
+    assert sorted((r.doc_id or 0, r.text) for r in clean.collect()) == [
+        (0, "clean text"), (1, "other text"), (2, "clean text"), (2, "clean text")
+    ]
+    single = corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path))
+    assert sorted(r.text for r in single.collect()) == [f"and then there are {PASSAGE}", "clean text", "other text", f"so {PASSAGE}"]
