@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialscope.llm.shared import checkpointed
-from trialscope.operators.lookup import bounded_broadcast
+from trialscope.operators.lookup import bounded_broadcast, broadcast_lists
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
@@ -103,7 +103,7 @@ def benchmark_overlap(
     met = marked.join(bounded_broadcast(prints), "print").groupBy("doc_id", "version").agg(F.collect_set("print").alias("met"))
     met = checkpointed(met.withColumnsRenamed({"doc_id": "met_id", "version": "met_version"}))
     same = F.col("doc_id").eqNullSafe(F.col("met_id")) & (F.col("version") == F.col("met_version"))
-    again = source.join(bounded_broadcast(met), same).select("doc_id", "version", "met", words(F.col("text")).alias("words"))
+    again = source.join(broadcast_lists(met, "met"), same).select("doc_id", "version", "met", words(F.col("text")).alias("words"))
     near = F.filter(
         F.sequence(F.lit(1), F.size("words") - WINDOW_WORDS + 1),
         lambda i: F.arrays_overlap(F.slice("grams", i, WINNOW_GRAMS), F.col("met")),
