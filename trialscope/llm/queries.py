@@ -12,7 +12,10 @@ from trialscope.llm import (
     lines,
     near_duplicates,
     packing,
+    periodic_runs,
     quality,
+    ranked_search,
+    similar_fingerprints,
     substrings,
     warc,
 )
@@ -92,3 +95,33 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     found = html_text.main_texts(read_table(spark, folder, "pages"))
     return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """For every document its longest periodic run, and digests of all runs and of the text without their repeats."""
+    found = periodic_runs.collapse_runs(docs)
+    best = F.array_max(F.transform("runs", lambda run: F.struct(run["length"], -run["start"], -run["period"])))
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"]))
+    longest = found.withColumn("best", best).withColumn("runs_text", F.concat(F.array_join(lines, "\n"), F.lit("\n")))
+    length, period = F.col("best.length"), -F.col("best.col3")
+    return longest.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("best.col2")).alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.when(F.size("runs") > 0, F.col("runs_text")).otherwise(""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def benchmark_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    return ranked_search.best_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def fingerprint_components(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document its SimHash fingerprint and the group of documents with similar ones."""
+    found = similar_fingerprints.similar_fingerprints(read_table(spark, folder, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
