@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trialscope.llm.shared import checkpointed, read_rows
-from trialscope.llm.words import mixed, multipliers, rows
+from trialscope.llm.words import ROWS_AT_ONCE, mixed, multipliers, rows
 from trialscope.session import scratch_path
 
 SPACE = b" \t\n\v\f\r"
@@ -188,6 +188,10 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
 
     @F.arrow_udf(RESULT)
     def kept_lines(ids: pa.Array, texts: pa.Array) -> pa.Array:
+        parts = range(0, max(1, len(ids)), ROWS_AT_ONCE)
+        return pa.concat_arrays([keep(ids.slice(start, ROWS_AT_ONCE), texts.slice(start, ROWS_AT_ONCE)) for start in parts])
+
+    def keep(ids: pa.Array, texts: pa.Array) -> pa.Array:
         split = [(text or b"").split(b"\n") for text in texts.to_pylist()]
         keys = [line_key(line) for lines in split for line in lines]
         pairs = key_pairs([xxhash.xxh3_128_digest(key) for key in keys if key is not None])

@@ -1,17 +1,20 @@
 """Packing of tokenised documents into sequences of fixed length.
 
-Bin completion: the longest piece left opens a sequence, and a branch-and-bound
-search looks for the fullest set of other pieces beside it.  Longer pieces are
-tried first, so a set that a single longer piece could replace never wins; the
-fullest set so far is the incumbent, and branches that cannot leave less waste
-are cut.  Pieces of one length are alike, so the search runs over counts per
-length and a solution serves many sequences at once.
+Best-fit packing of the pieces, longest first, is the solution to beat.  Unless it
+wastes less than one sequence in all, which nothing can improve, bin completion
+looks for a better one: the longest piece left opens a sequence, and a
+branch-and-bound search finds the fullest set of other pieces beside it.  Longer
+pieces are tried first, so a set that a single longer piece could replace never
+wins.  As soon as the waste so far rules out fewer sequences than best-fit packing
+needs, the attempt ends.  Pieces of one length are alike, so the search runs over
+counts per length and a set serves many sequences at once.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +23,12 @@ from pyspark.sql import functions as F
 
 from trialscope.llm.shared import checkpointed
 from trialscope.llm.tokens import encoder
-from trialscope.llm.words import rows
+from trialscope.llm.words import ROWS_AT_ONCE, rows
 
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
 PIECES_PER_GROUP = 100_000
-MOST_BRANCHES = 2000  # of one search; beyond them the incumbent is taken
+MOST_BRANCHES = 2000  # of the search for one set; beyond them the fullest so far is taken
 
 
 def fullest_filling(left: dict[int, int], lengths: list[int], room: int) -> list[int]:
@@ -53,8 +56,35 @@ def fullest_filling(left: dict[int, int], lengths: list[int], room: int) -> list
     return best
 
 
+def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sequence and place of each piece if the longest piece left always goes where it leaves least room."""
+    sequence, offset = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
+    by_room: list[list[int]] = [[] for _ in range(capacity + 1)]
+    rooms = opened = 0  # the bits of `rooms` tell which lists have sequences
+    for piece in np.argsort(-sizes, kind="stable").tolist():
+        size = int(sizes[piece])
+        if fitting := rooms >> size:
+            room = size + (fitting & -fitting).bit_length() - 1
+            place = by_room[room].pop()
+            rooms ^= 0 if by_room[room] else 1 << room
+        else:
+            room, place, opened = capacity, opened, opened + 1
+        sequence[piece], offset[piece] = place, capacity - room
+        if room > size:
+            by_room[room - size].append(place)
+            rooms |= 1 << room - size
+    return sequence, offset
+
+
 def pack(sizes: np.ndarray, capacity: int = SEQUENCE_TOKENS) -> tuple[np.ndarray, np.ndarray]:
     """For each piece its sequence (from 0) and its place there; no size may exceed `capacity`."""
+    sequence, offset = best_fit(sizes, capacity)
+    return complete(sizes, capacity, int(sequence.max(initial=-1)) + 1) or (sequence, offset)
+
+
+def complete(sizes: np.ndarray, capacity: int, most: int) -> tuple[np.ndarray, np.ndarray] | None:
+    """A packing by bin completion into fewer than `most` sequences, or None."""
+    tokens_left = int(sizes.sum())
     order = np.argsort(sizes, kind="stable")
     values, first, counts = np.unique(sizes[order], return_index=True, return_counts=True)
     left = dict(zip(values.tolist(), counts.tolist(), strict=True))
@@ -63,6 +93,8 @@ def pack(sizes: np.ndarray, capacity: int = SEQUENCE_TOKENS) -> tuple[np.ndarray
     sequence, offset = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
     opened = 0
     while lengths:
+        if opened - (-tokens_left // capacity) >= most:
+            return None
         longest = lengths[-1]
         left[longest] -= 1
         filling = [longest, *fullest_filling(left, lengths, capacity - longest)]
@@ -76,8 +108,9 @@ def pack(sizes: np.ndarray, capacity: int = SEQUENCE_TOKENS) -> tuple[np.ndarray
             left[n] -= times
             start += n
         opened += times
+        tokens_left -= times * start
         lengths = [n for n in lengths if left[n]] if any(not left[n] for n in each) else lengths
-    return sequence, offset
+    return (sequence, offset) if opened < most else None
 
 
 def cut(n_tokens: int, capacity: int = SEQUENCE_TOKENS) -> list[tuple[int, int]]:
@@ -95,9 +128,10 @@ def tokenised_pieces(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer_dir).encode_special
         end = np.uint32(END_TOKEN).tobytes()
-        for batch in batches:
+        documents = rows(batches)
+        while some := list(islice(documents, ROWS_AT_ONCE)):
             found = []
-            for key, content in rows([batch]):
+            for key, content in some:
                 ids = encode(content or "") + end
                 found += ((key, i, s, n, ids[4 * s : 4 * (s + n)]) for i, (s, n) in enumerate(cut(len(ids) // 4)))
             yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row, strict=True)) for row in found], schema)

@@ -117,17 +117,18 @@ def judge(
     source: str = "source",
     spread: float = SPREAD,
     min_documents: int = MIN_DOCUMENTS,
+    verdict: str = "quality",
 ) -> DataFrame:
-    """`docs` with a column `quality`: the measures, base_failed and kept.
+    """`docs` with a column named by `verdict`: the measures, base_failed and kept.
 
     A document fails at once if it has fewer than 10 words or if over 20% of its
     words are in 5-word runs that it repeats.  Of the others, a document is kept
     if each ratio lies in the range learned for its language and source.  A
     missing text has no words; a missing language or source is a group like any
-    other.  A column of `docs` named `quality` is replaced.
+    other.  A column of `docs` with the name of the verdict is replaced.
     """
-    measured = docs.withColumn("quality", text_measures(F.col(f"`{text}`").cast("binary")))
-    m = F.col("quality")
+    measured = docs.withColumn(verdict, text_measures(F.col(f"`{text}`").cast("binary")))
+    m = F.col(f"`{verdict}`")
     failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"])
     group = (F.col(f"`{lang}`").alias("lang"), F.col(f"`{source}`").alias("source"))
     ranges = learned_ranges(measured.where(~failed).select(*group, m.alias("m")), spread, min_documents)
@@ -137,6 +138,6 @@ def judge(
     usual = F.lit(True)
     for name in RATIOS:
         usual &= _ratio(name, m).between(r[name]["low"], r[name]["high"])
-    verdict = m.withField("base_failed", failed).withField("kept", ~failed & F.coalesce(usual, F.lit(False)))
-    judged = measured.join(ranges, same_group, "left").withColumn("quality", verdict).drop(r)
-    return judged.select(*(f"`{name}`" for name in docs.columns if name != "quality"), "quality")
+    judgement = m.withField("base_failed", failed).withField("kept", ~failed & F.coalesce(usual, F.lit(False)))
+    judged = measured.join(ranges, same_group, "left").withColumn(verdict, judgement).drop(r)
+    return judged.select(*(f"`{name}`" for name in docs.columns if name != verdict), f"`{verdict}`")

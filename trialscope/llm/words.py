@@ -14,6 +14,7 @@ import pyarrow as pa
 import xxhash
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
+ROWS_AT_ONCE = 256
 
 
 def word_hashes(text: bytes) -> np.ndarray:
@@ -53,6 +54,7 @@ def covered(starts: np.ndarray, length: int) -> np.ndarray:
 
 
 def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    """The rows of Arrow batches as plain tuples."""
+    """The rows of Arrow batches as plain tuples, of which a few hundred exist at a time."""
     for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns), strict=True)
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield from zip(*(column.to_pylist() for column in batch.slice(start, ROWS_AT_ONCE).columns), strict=True)
