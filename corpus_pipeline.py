@@ -18,9 +18,18 @@ from trialscope.session import scratch_path
 from trialscope.sources.tables import read_table
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """`name`, with as many underscores after it as no column of `docs` has."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality.judge(docs).where("quality.kept").select(docs.columns)
+    verdict = unused_name(docs, "quality")
+    return quality.judge(docs, verdict=verdict).where(f"{verdict}.kept").select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,27 +38,29 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return cleaned.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
-def with_row_key(docs: DataFrame) -> DataFrame:
-    """`docs` with `row_key`, which no two rows share: doc_id if that is so, else a number, kept with a copy of the rows."""
+def with_row_key(docs: DataFrame, key: str) -> DataFrame:
+    """`docs` with `key`, which no two rows share: doc_id if that is so, else a number, kept with a copy of the rows."""
     rows, ids = docs.groupBy("doc_id").count().agg(F.sum("count"), F.count("doc_id")).first()
     if (rows or 0) == ids:
-        return docs.withColumn("row_key", F.col("doc_id"))
-    return checkpointed(docs.withColumn("row_key", F.monotonically_increasing_id()))
+        return docs.withColumn(key, F.col("doc_id"))
+    return checkpointed(docs.withColumn(key, F.monotonically_increasing_id()))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    keyed = with_row_key(docs)
-    repeats = near_duplicates.near_duplicates(keyed, "row_key").where("not kept").select(F.col("doc_id").alias("row_key"))
-    return keyed.join(repeats, "row_key", "left_anti").select(docs.columns)
+    key = unused_name(docs, "row_key")
+    keyed = with_row_key(docs, key)
+    repeats = near_duplicates.near_duplicates(keyed, key).where("not kept").select(F.col("doc_id").alias(key))
+    return keyed.join(repeats, key, "left_anti").select(docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    keyed = with_row_key(docs)
-    overlap = contamination.benchmark_overlap(keyed, read_table(spark, folder, "benchmark"), "row_key")
-    met = overlap.where("contaminated").select(F.col("doc_id").alias("row_key"))
-    return keyed.join(met, "row_key", "left_anti").select(docs.columns)
+    key = unused_name(docs, "row_key")
+    keyed = with_row_key(docs, key)
+    overlap = contamination.benchmark_overlap(keyed, read_table(spark, folder, "benchmark"), key)
+    met = overlap.where("contaminated").select(F.col("doc_id").alias(key))
+    return keyed.join(met, key, "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
