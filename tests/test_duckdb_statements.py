@@ -3,7 +3,7 @@
 import pytest
 
 from tests.helpers import assert_same_rows, duck
-from trialscope.plans import categories, cohorts, conditions, durations, participation, prepare, quality, storage, versions
+from trialscope.plans import categories, cohorts, conditions, durations, participation, prepare, progress, quality, storage, versions
 
 CASES = [
     (prepare.export_row_count, prepare.EXPORT_ROW_COUNT_SQL),
@@ -77,6 +77,11 @@ CASES = [
     (participation.recruiting_trials_by_country, participation.RECRUITING_TRIALS_BY_COUNTRY_SQL),
     (storage.registry_relational_tables, storage.REGISTRY_RELATIONAL_TABLES_SQL),
     (versions.trial_change_log, versions.TRIAL_CHANGE_LOG_SQL),
+    (conditions.search_keyword_reach, conditions.SEARCH_KEYWORD_REACH_SQL),
+    (progress.time_to_completion, progress.TIME_TO_COMPLETION_SQL),
+    (progress.active_trials_by_month, progress.ACTIVE_TRIALS_BY_MONTH_SQL),
+    (progress.diabetes_completions_expected, progress.DIABETES_COMPLETIONS_EXPECTED_SQL),
+    (progress.export_file_drift, progress.EXPORT_FILE_DRIFT_SQL),
     (quality.domain_violations, quality.DOMAIN_VIOLATIONS_SQL),
     (quality.shifted_row_quarantine, quality.SHIFTED_ROW_QUARANTINE_SQL),
 ]

@@ -28,7 +28,7 @@ INT_CASES = [
     ("+7", 7),
     ("-3.9", -3),
     ("12.7", 12),
-    ("12.", None),
+    ("12.", 12),
     (" 45 ", 45),
     ("\t45\n", 45),
     ("007", 7),

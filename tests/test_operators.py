@@ -130,17 +130,16 @@ def test_keyword_cohort_and_yearly_counts(spark):
     assert got == [(2021, 1), (2019, 2)]
 
 
-def test_keyword_matches_both_ways_agree(spark):
-    keywords = spark.createDataFrame([("Diabetes",), ("healthy",), ("OBESITY",), ("diabetes",), ("",)], "keyword string")
-    small = keyword_matches(trials(spark), "Conditions", keywords)
-    keyed = keyword_matches(trials(spark), "Conditions", keywords, nested_loop_rows=0)
-    large = keyword_matches(trials(spark), "Conditions", keywords, max_broadcast_rows=0)
-    a = sorted((r["Trial Id"], r.keyword) for r in small.collect())
-    b = sorted((r["Trial Id"], r.keyword) for r in large.collect())
-    c = sorted((r["Trial Id"], r.keyword) for r in keyed.collect())
-    assert a == b == c
-    assert (1, "diabetes") in a and (5, "healthy") in a and (3, "diabetes") not in a
-    assert sum(1 for _, k in a if k == "") == 9
+def test_keyword_matches(spark, monkeypatch):
+    keywords = spark.createDataFrame([("Diabetes",), ("healthy",), ("OBESITY",), ("diabetes",), ("betes",), (None,), ("",)], "keyword string")
+    whole = sorted((r["Trial Id"], r.keyword) for r in keyword_matches(trials(spark), "Conditions", keywords).collect())
+    texts = {r["Trial Id"]: r["Conditions"].lower() for r in trials(spark).where("Conditions IS NOT NULL").collect()}
+    words = ["diabetes", "healthy", "obesity", "betes", ""]
+    assert whole == sorted((i, word) for i, text in texts.items() for word in words if word in text)
+    monkeypatch.setattr("trialscope.operators.keywords.KEYWORDS_AT_ONCE", 2)
+    assert whole == sorted((r["Trial Id"], r.keyword) for r in keyword_matches(trials(spark), "Conditions", keywords).collect())
+    none = keyword_matches(trials(spark), "Conditions", keywords.where("keyword = 'no such'"))
+    assert none.count() == 0
 
 
 def test_item_pairs(spark):

@@ -57,7 +57,6 @@ QUERIES = [
     conditions.canonical_condition_top,
     conditions.condition_pair_frequency,
     conditions.condition_category_frequency,
-    cohorts.keyword_cohorts_by_year,
     durations.mean_duration_by_phase,
     versions.status_transitions,
 ]

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialscope.plans import categories, cohorts, conditions, durations, participation, prepare, quality, storage, versions
+from trialscope.plans import categories, cohorts, conditions, durations, participation, prepare, progress, quality, storage, versions
 from trialscope.streaming import ingest, latest, trend
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -89,6 +89,13 @@ QUERIES: dict[str, Query] = {
     "recruiting_trials_by_country": participation.recruiting_trials_by_country,
     "registry_relational_tables": storage.registry_relational_tables,
     "trial_change_log": versions.trial_change_log,
+    "condition_misspellings": conditions.condition_misspellings,
+    "search_keyword_reach": conditions.search_keyword_reach,
+    "time_to_completion": progress.time_to_completion,
+    "active_trials_by_month": progress.active_trials_by_month,
+    "diabetes_completions_expected": progress.diabetes_completions_expected,
+    "duration_intervals": progress.duration_intervals,
+    "export_file_drift": progress.export_file_drift,
     "streaming_registry_ingest": ingest.streaming_registry_ingest,
     "streaming_diabetes_trend": trend.streaming_diabetes_trend,
     "streaming_latest_versions": latest.streaming_latest_versions,

@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 DAY_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 MONTH_SHAPE = r"^[0-9]{4}-[0-9]{2}$"
 
-# Whole-text shape of an integer, with an optional fraction that is dropped.
-INTEGER_TEXT = r"^[ \t\r\n]*([+-]?[0-9]+)(\.[0-9]+)?[ \t\r\n]*\z"
+# Whole-text shape of an integer, with an optional fraction that is dropped; a point may end the number.
+INTEGER_TEXT = r"^[ \t\r\n]*([+-]?[0-9]+)(\.[0-9]*)?[ \t\r\n]*\z"
+# The same, but a point needs digits after it.
+WHOLE_FRACTION_TEXT = r"^[ \t\r\n]*([+-]?[0-9]+)(\.[0-9]+)?[ \t\r\n]*\z"
 
 _STRICT_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _STRICT_MONTH = r"^[0-9]{4}-[0-9]{2}\z"
@@ -29,14 +31,14 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def lenient_int(c: str | Column) -> Column:
+def lenient_int(c: str | Column, shape: str = INTEGER_TEXT) -> Column:
     """Integer text to int: the signed digits before any decimal point.
 
-    `' 45 '` gives 45, `'12.7'` gives 12 and `'-3.9'` gives -3.  Text of any other
-    shape (`'n/a'`, `'1e3'`, `'.5'`, `'12.'`, empty text) and values outside the 32-bit
-    range give NULL.
+    `' 45 '` gives 45, `'12.7'` and `'12.'` give 12 and `'-3.9'` gives -3.  Text of any
+    other shape (`'n/a'`, `'1e3'`, `'.5'`, empty text) and values outside the 32-bit
+    range give NULL.  With WHOLE_FRACTION_TEXT as `shape`, `'12.'` gives NULL too.
     """
-    digits = F.regexp_extract(_col(c), INTEGER_TEXT, 1)
+    digits = F.regexp_extract(_col(c), shape, 1)
     return F.when(digits != "", digits.try_cast("int"))
 
 

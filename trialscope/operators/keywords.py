@@ -2,70 +2,55 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Iterator
+from functools import reduce
+
+import ahocorasick
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trialscope.functions.names import by_name
-from trialscope.operators import lookup
-from trialscope.operators.lookup import fits_broadcast
 
-# Keywords are joined to texts through their first characters: every text
-# offers all of its substrings of up to this length as join keys.
-PREFIX_LENGTH = 3
+# Keywords that one automaton holds; it takes about 100 bytes a character.
+KEYWORDS_AT_ONCE = 100_000
+
+
+def contained_keywords(text: Column, keywords: list[str], df: DataFrame) -> Column:
+    """The distinct `keywords` that a text contains, found in one reading of the text; none for a missing text."""
+    shared = df.sparkSession.sparkContext.broadcast(keywords)
 
-# Keyword lists up to this size are tested against every text directly.
-NESTED_LOOP_KEYWORDS = 1_000
+    @F.arrow_udf(T.ArrayType(T.StringType()))
+    def contained(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        automaton = ahocorasick.Automaton()
+        for keyword in filter(None, shared.value):
+            automaton.add_word(keyword, keyword)
+        automaton.make_automaton()
+        always = {""} & set(shared.value)
+        for texts in batches:
+            found = [always | {word for _, word in automaton.iter(text)} if text and len(automaton) else always for text in texts.to_pylist()]
+            yield pa.array([sorted(words) for words in found], pa.list_(pa.string()))
 
+    return contained(text)
 
-def keyword_matches(
-    df: DataFrame,
-    text_col: str,
-    keywords: DataFrame,
-    keyword_col: str = "keyword",
-    max_broadcast_rows: int | None = None,
-    nested_loop_rows: int = NESTED_LOOP_KEYWORDS,
-) -> DataFrame:
+
+def keyword_matches(df: DataFrame, text_col: str, keywords: DataFrame, keyword_col: str = "keyword") -> DataFrame:
     """Rows of `df` paired with every keyword their text contains, in any letter case.
 
     Keywords are lower-cased and de-duplicated; an empty keyword matches every
-    non-NULL text.  A row appears once per matching keyword, with the keyword
-    in column `keyword_col`.
-
-    Up to `nested_loop_rows` keywords (checked by count) are broadcast and
-    each text is tested against each of them: per row that is a fixed, small
-    number of `contains` checks, cheaper than building join keys.  A longer
-    list meets the texts in an equi-join on short keys: each text offers its
-    distinct substrings of up to three characters, each keyword its first
-    up-to-three characters, and only the pairs sharing a key are tested, so no
-    text is compared with every keyword.  That keyword side is broadcast when
-    its checked size allows and joined by shuffle otherwise.
+    non-NULL text.  A row appears once per matching keyword, with the keyword in
+    column `keyword_col`.  One automaton finds all keywords in a single reading of
+    each text, whatever their number; lists beyond KEYWORDS_AT_ONCE are divided
+    among several automata, each with a reading of its own.
     """
-    kw = (
-        keywords.select(F.lower(by_name(keyword_col)).alias("_kw"))
-        .where(F.col("_kw").isNotNull())
-        .distinct()
-    )
-    texts = df.withColumn("_text", F.lower(by_name(text_col))).where(F.col("_text").isNotNull())
-    broadcast_cap = lookup.BROADCAST_ROW_LIMIT if max_broadcast_rows is None else max_broadcast_rows
-    if fits_broadcast(kw, min(nested_loop_rows, broadcast_cap)):
-        joined = texts.join(F.broadcast(kw), F.col("_text").contains(F.col("_kw")))
-        return joined.drop("_text").withColumnRenamed("_kw", keyword_col)
-
-    n = PREFIX_LENGTH
-    keyed_kw = kw.withColumn("_key", F.substring("_kw", 1, n))
-    if fits_broadcast(keyed_kw, broadcast_cap):
-        keyed_kw = F.broadcast(keyed_kw)
-    starts = F.sequence(F.lit(1), F.greatest(F.length("_text"), F.lit(1)))
-    grams = F.array_distinct(
-        F.flatten(
-            F.transform(
-                starts,
-                lambda p: F.transform(
-                    F.sequence(F.lit(1), F.lit(n)), lambda w: F.substring(F.col("_text"), p, w)
-                ),
-            )
-        )
-    )
-    keyed = texts.withColumn("_key", F.explode(F.array_union(grams, F.array(F.lit("")))))
-    joined = keyed.join(keyed_kw, on="_key").where(F.col("_text").contains(F.col("_kw")))
-    return joined.drop("_key", "_text").withColumnRenamed("_kw", keyword_col)
+    words = keywords.select(F.lower(by_name(keyword_col)).alias("_kw")).where(F.col("_kw").isNotNull()).distinct()
+    blocks = max(1, math.ceil(words.count() / KEYWORDS_AT_ONCE))
+    texts = df.where(by_name(text_col).isNotNull())
+    matched = []
+    for block in range(blocks):
+        mine = [row[0] for row in words.where(F.pmod(F.xxhash64("_kw"), F.lit(blocks)) == block).collect()]
+        found = contained_keywords(F.lower(by_name(text_col)), mine, df)
+        matched.append(texts.select("*", F.explode(found).alias(keyword_col)))
+    return reduce(DataFrame.union, matched)

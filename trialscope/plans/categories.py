@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from trialscope.functions.calendar import half_even_percent
 from trialscope.functions.lists import intervention_type, item_count, site_country, split_items
-from trialscope.functions.parsing import strict_date
+from trialscope.functions.parsing import WHOLE_FRACTION_TEXT, lenient_int, strict_date
 from trialscope.operators.frequency import explode_items, frequency, ranking, top_items
-from trialscope.plans.common import SQL_TYPED, load_typed, sql_half_even_percent, sql_strict_date
+from trialscope.plans.common import SQL_TYPED, load_typed, sql_half_even_percent, sql_lenient_int, sql_strict_date
 from trialscope.operators.lookup import bounded_broadcast
 from trialscope.sources.tables import field_domains, trial_export
 
@@ -156,8 +156,8 @@ FROM trial_export GROUP BY n_sites ORDER BY n_sites
 
 def enrollment_by_study_type(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, rows with a typed enrollment, and their total and mean enrollment per study type."""
-    typed = load_typed(spark, folder)
-    return typed.groupBy("study_type").agg(
+    export = trial_export(spark, folder).select("study_type", lenient_int("enrollment", WHOLE_FRACTION_TEXT).alias("enrollment"))
+    return export.groupBy("study_type").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count("enrollment").alias("n_enrollment"),
         F.sum(F.col("enrollment").cast("bigint")).alias("total_enrollment"),
@@ -166,7 +166,7 @@ def enrollment_by_study_type(spark: SparkSession, folder: str) -> DataFrame:
 
 
 ENROLLMENT_BY_STUDY_TYPE_SQL = f"""
-WITH {SQL_TYPED}
+WITH typed AS (SELECT study_type, {sql_lenient_int('enrollment', '+')} AS enrollment FROM trial_export)
 SELECT study_type, COUNT(*) AS n_rows, COUNT(enrollment) AS n_enrollment,
        CAST(SUM(enrollment) AS BIGINT) AS total_enrollment, AVG(enrollment) AS mean_enrollment
 FROM typed GROUP BY study_type

@@ -44,9 +44,9 @@ def sql_strict_date(c: str) -> str:
     )
 
 
-def sql_lenient_int(c: str) -> str:
+def sql_lenient_int(c: str, after_point: str = "*") -> str:
     return (
-        f"TRY_CAST(NULLIF(regexp_extract({c}, '^[ \\t\\r\\n]*([+-]?[0-9]+)(\\.[0-9]+)?[ \\t\\r\\n]*$', 1), '') "
+        f"TRY_CAST(NULLIF(regexp_extract({c}, '^[ \\t\\r\\n]*([+-]?[0-9]+)(\\.[0-9]{after_point})?[ \\t\\r\\n]*$', 1), '') "
         f"AS INTEGER)"
     )
 

@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialscope.functions.lists import item_count, normalized_item, spaced_words
+from trialscope.functions.lists import item_count, normalized_item, spaced_words, split_items
 from trialscope.operators.cooccurrence import top_pairs
 from trialscope.operators.frequency import explode_items, ranking, roll_up_by_last_words, top_items, top_k, top_per_group
+from trialscope.operators.keywords import keyword_matches
 from trialscope.operators.lookup import bounded_broadcast
+from trialscope.operators.spellings import merge_spellings
 from trialscope.functions.parsing import partial_date
 from trialscope.operators.versions import latest_values
 from trialscope.plans.common import SQL_TYPED, load_typed, sql_partial_date
@@ -334,3 +336,31 @@ items AS (SELECT trial_id, year, unnest(string_split(conditions, '|')) AS item F
 SELECT s.canonical, i.year, COUNT(DISTINCT i.trial_id) AS n_trials
 FROM items i JOIN condition_synonyms s ON s.term = i.item GROUP BY 1, 2
 """
+
+
+def condition_misspellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Condition frequencies with misspellings and accent variants merged, without a synonym table."""
+    items = explode_items(trial_export(spark, folder), "conditions", "condition").select(spaced_words("condition").alias("term"))
+    terms = items.where("term != ''").groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    return merge_spellings(terms).select(F.col("term").alias("condition"), "spellings", F.col("n").alias("frequency"))
+
+
+def search_keyword_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """For every listed condition used as a search keyword: trials whose conditions contain it, and trials that list it."""
+    latest = latest_values(trial_export(spark, folder), "trial_id", "exported_at", ["conditions"])
+    texts = latest.where("conditions IS NOT NULL").groupBy("conditions").agg(F.count(F.lit(1)).alias("n"))
+    items = F.array_distinct(F.transform(split_items("conditions"), normalized_item))
+    listed = texts.select("n", F.explode(items).alias("keyword")).where("keyword != ''").groupBy("keyword").agg(F.sum("n").alias("n_listed"))
+    found = keyword_matches(texts, "conditions", listed).groupBy("keyword").agg(F.sum("n").alias("n_found"))
+    return found.join(listed, "keyword").select("keyword", "n_found", "n_listed")
+
+
+SEARCH_KEYWORD_REACH_SQL = """
+WITH latest AS (SELECT trial_id, conditions FROM trial_export
+                QUALIFY row_number() OVER (PARTITION BY trial_id ORDER BY exported_at DESC) = 1),
+items AS (SELECT DISTINCT trial_id, lower(regexp_replace(item, '^[ \\t\\n\\r\\x{A0}]+|[ \\t\\n\\r\\x{A0}]+$', '', 'g')) AS keyword
+          FROM (SELECT trial_id, unnest(string_split(conditions, '|')) AS item FROM latest)),
+listed AS (SELECT keyword, COUNT(*) AS n_listed FROM items WHERE keyword <> '' GROUP BY 1)
+SELECT keyword, COUNT(*) AS n_found, any_value(n_listed) AS n_listed
+FROM listed JOIN latest ON contains(lower(conditions), keyword) GROUP BY keyword
+"""

@@ -7,14 +7,13 @@ after typing shows how many values were missing or failed to convert.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialscope.functions.parsing import (
     DAY_SHAPE,
     MONTH_SHAPE,
+    WHOLE_FRACTION_TEXT,
     is_day_shaped,
     is_month_shaped,
     lenient_int,
@@ -36,11 +35,12 @@ from trialscope.schema import DATE_TEXT_COLUMNS, EXPORT_COLUMNS, TYPED_DATE_COLU
 from trialscope.sources.tables import trial_export
 from trialscope.sources.views import register
 
-log = logging.getLogger(__name__)
-
 DATE_SHAPES = {"day": DAY_SHAPE, "month": MONTH_SHAPE}
 
 
+CHECKS_SCHEMA = "column_name string, n_day long, n_month long, n_null long, n_rows long"
+
+
 def _typed_expr(c: str):
     if c in TYPED_INT_COLUMNS:
         return lenient_int(c)
@@ -66,19 +66,21 @@ def ingest_profile(export: DataFrame) -> DataFrame:
 def prepare(spark: SparkSession, folder: str, view: str = "ct1") -> DataFrame:
     """Count, check and type the export, and register the typed table as SQL view `view`.
 
-    The checks run as one aggregate over the raw export and are logged; the
-    typed table is returned lazily, so every later query still reads only the
+    The checks run as one aggregate over the raw export.  Their results are the
+    view `<view>_checks`: for each `column_name` the number of values that have day
+    or month shape before typing and that are NULL after it, and the number of rows.
+    The typed table is returned lazily, so every later query still reads only the
     columns it needs.
     """
     export = trial_export(spark, folder)
     profile = ingest_profile(export).first().asDict()
-    log.info("export ingest profile: %s", profile)
-    typed = typed_export(export)
-    return register(typed, view)
+    checks = [(c, profile.get(f"{c}_n_day"), profile.get(f"{c}_n_month"), profile[f"{c}_n_null"], profile["n_rows"]) for c in export.columns]
+    register(spark.createDataFrame(checks, CHECKS_SCHEMA), f"{view}_checks")
+    return register(typed_export(export), view)
 
 
 def registry_prepare(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed export, every row and column kept, registered as view `ct1`."""
+    """The typed export, every row and column kept, registered as view `ct1`; its ingest checks are view `ct1_checks`."""
     return prepare(spark, folder)
 
 
@@ -178,8 +180,8 @@ DATE_CONFORMANCE_ALL_COLUMNS_SQL = _sql_conformance(DATE_TEXT_COLUMNS)
 
 
 def enrollment_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw enrollment texts that do not convert to an int, most frequent first."""
-    failures = parse_failures(trial_export(spark, folder), ["enrollment"], lenient_int)
+    """Raw enrollment texts that are no whole number, most frequent first; a point without digits after it counts as a fault."""
+    failures = parse_failures(trial_export(spark, folder), ["enrollment"], lambda c: lenient_int(c, WHOLE_FRACTION_TEXT))
     return failures.select(F.col("raw_value").alias("enrollment_text"), "n_rows").orderBy(
         F.desc("n_rows"), F.asc("enrollment_text")
     )
@@ -187,7 +189,7 @@ def enrollment_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
 
 ENROLLMENT_PARSE_FAILURES_SQL = f"""
 SELECT enrollment AS enrollment_text, COUNT(*) AS n_rows FROM trial_export
-WHERE enrollment IS NOT NULL AND {sql_lenient_int('enrollment')} IS NULL
+WHERE enrollment IS NOT NULL AND {sql_lenient_int('enrollment', '+')} IS NULL
 GROUP BY enrollment ORDER BY n_rows DESC, enrollment_text
 """
 

@@ -32,6 +32,18 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 # equal to the marker itself would also read as NULL.
 _NULL_MARKER = "\u0000null\u0000"
 
+# How the fields of a record are read, whoever finds the records.
+FIELD_OPTIONS = {
+    "multiLine": "true",
+    "quote": '"',
+    "escape": '"',
+    "nullValue": _NULL_MARKER,
+    "emptyValue": "",
+    "timestampNTZFormat": TIMESTAMP_FORMAT,
+    "timestampFormat": TIMESTAMP_FORMAT,
+    "mode": "PERMISSIVE",
+}
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write `df` as header CSV files in the new folder `path`, keeping NULL apart from empty text.
@@ -52,7 +64,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def _schema_in_header_order(names: list[str], declared: StructType) -> StructType:
+def schema_in_header_order(names: list[str], declared: StructType) -> StructType:
     """The declared fields where the header has them, other columns as text."""
     missing = [name for name in declared.names if name not in names]
     if missing:
@@ -80,15 +92,10 @@ def read_csv(
     of stopping the job.
     """
     reader = (
-        spark.read.option("header", True)
+        spark.read.options(**FIELD_OPTIONS)
+        .option("header", True)
         .option("multiLine", multi_line)
-        .option("quote", '"')
         .option("escape", escape)
-        .option("nullValue", _NULL_MARKER)
-        .option("emptyValue", "")
-        .option("timestampNTZFormat", TIMESTAMP_FORMAT)
-        .option("timestampFormat", TIMESTAMP_FORMAT)
-        .option("mode", "PERMISSIVE")
     )
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
@@ -96,7 +103,7 @@ def read_csv(
     names = reader.csv(path).columns
     if not names:  # files without any line
         return reader.schema(schema).csv(path)
-    found = reader.schema(_schema_in_header_order(names, schema)).option("enforceSchema", False).csv(path)
+    found = reader.schema(schema_in_header_order(names, schema)).option("enforceSchema", False).csv(path)
     extra = [name for name in names if name not in schema.names]
     return found.select(*map(by_name, [*schema.names, *extra]))
 
