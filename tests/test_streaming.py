@@ -8,11 +8,14 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from tests.helpers import assert_same_rows, duck
 from trialscope.plans.cohorts import diabetes_completions_by_year
 from trialscope.plans.common import typed_export
 from trialscope.plans.versions import latest_trial_versions
 from trialscope.schema import EXPORT_COLUMNS
 from trialscope.sources.tables import trial_export
+from trialscope.streaming.buckets import bucket_folders, bucket_of
+from trialscope.streaming.conditions import CURRENT_CONDITIONS_SQL, current_conditions, start_current_conditions
 from trialscope.streaming.ingest import start_ingest
 from trialscope.streaming.latest import current_trials, start_latest_versions
 from trialscope.streaming.trend import current_trend, start_yearly_trend
@@ -127,3 +130,57 @@ def test_merge_latest_both_ways_agree(spark, data_root):
     want = latest_versions(export, "trial_id", "exported_at", count_alias=None)
     assert _rows(small, EXPORT_COLUMNS) == _rows(want, EXPORT_COLUMNS)
     assert _rows(large, EXPORT_COLUMNS) == _rows(want, EXPORT_COLUMNS)
+
+
+def test_only_buckets_with_changes_are_rewritten(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    base = tempfile.mkdtemp(prefix="stream-buckets-")
+    source, table, checkpoint = f"{base}/source", f"{base}/table", f"{base}/checkpoint"
+    trial_export(spark, folder).write.parquet(source)
+    start_latest_versions(spark, source, table, checkpoint).awaitTermination()
+    before = bucket_folders(spark, table)
+    changed = current_trials(spark, table).limit(1).withColumn("exported_at", F.expr("exported_at + INTERVAL 1 DAY"))
+    changed = changed.withColumn("study_status", F.lit("CHANGED")).checkpoint()
+    changed.write.mode("append").parquet(source)
+    start_latest_versions(spark, source, table, checkpoint).awaitTermination()
+    after = bucket_folders(spark, table)
+    assert {bucket for bucket in after if after[bucket] != before[bucket]} == {changed.select(bucket_of("trial_id")).first()[0]}
+    assert current_trials(spark, table).where("study_status = 'CHANGED'").exceptAll(changed).count() == 0
+    assert current_trials(spark, table).count() == trial_export(spark, folder).select("trial_id").distinct().count()
+
+
+def test_condition_counts_follow_new_versions_in_any_order(spark, data_root):
+    folder = f"{data_root}/odd"
+    for newest_first in (False, True):
+        parts = _staged_files(spark, folder, 3, newest_first)
+        base = tempfile.mkdtemp(prefix="stream-conditions-")
+        source, table, checkpoint = f"{base}/source", f"{base}/table", f"{base}/checkpoint"
+        _feed(parts[:2], source)
+        start_current_conditions(spark, source, table, checkpoint, files_per_batch=1).awaitTermination()
+        _feed(parts[2:], source)
+        start_current_conditions(spark, source, table, checkpoint).awaitTermination()
+        start_current_conditions(spark, source, table, checkpoint).awaitTermination()
+        assert_same_rows(current_conditions(spark, table), duck(folder), CURRENT_CONDITIONS_SQL)
+
+
+def test_a_replayed_batch_counts_once(spark, data_root, monkeypatch):
+    """The first attempt stops between the commit of the counts and that of the versions."""
+    from trialscope.streaming import conditions
+
+    table = tempfile.mkdtemp(prefix="stream-replay-")
+    batch = trial_export(spark, f"{data_root}/sf0.001").select("trial_id", "exported_at", "conditions", "study_status")
+    update, commit = conditions._update(table), conditions.commit_buckets
+
+    def stop_at_versions(df, key, path, batch_id):
+        if key == "trial_id":
+            raise RuntimeError("stopped")
+        commit(df, key, path, batch_id)
+
+    monkeypatch.setattr(conditions, "commit_buckets", stop_at_versions)
+    try:
+        update(batch, 0)
+    except RuntimeError:
+        monkeypatch.setattr(conditions, "commit_buckets", commit)
+    update(batch, 0)
+    update(batch, 1)
+    assert_same_rows(current_conditions(spark, table), duck(f"{data_root}/sf0.001"), CURRENT_CONDITIONS_SQL)

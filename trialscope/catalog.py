@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from trialscope.plans import categories, cohorts, conditions, durations, participation, prepare, progress, quality, storage, versions
-from trialscope.streaming import ingest, latest, trend
+from trialscope.streaming import conditions as current, ingest, latest, trend
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -99,6 +99,7 @@ QUERIES: dict[str, Query] = {
     "streaming_registry_ingest": ingest.streaming_registry_ingest,
     "streaming_diabetes_trend": trend.streaming_diabetes_trend,
     "streaming_latest_versions": latest.streaming_latest_versions,
+    "streaming_current_conditions": current.streaming_current_conditions,
 }
 
 

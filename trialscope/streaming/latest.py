@@ -11,7 +11,8 @@ from trialscope.operators.versions import latest_versions
 from trialscope.schema import EXPORT_COLUMNS, EXPORT_SCHEMA
 from trialscope.session import job_path, shared_root
 from trialscope.sources.tables import TRIAL_EXPORT, table_pattern
-from trialscope.streaming.snapshots import commit_snapshot, committed_folder, is_committed
+from trialscope.streaming.buckets import commit_buckets, read_buckets, touched_buckets
+from trialscope.streaming.snapshots import is_committed
 from trialscope.streaming.source import export_stream
 
 KEY, CAPTURED = "trial_id", "exported_at"
@@ -58,9 +59,9 @@ def _upsert(table: str):
         spark = batch.sparkSession
         if is_committed(spark, table, batch_id):
             return
-        previous = committed_folder(spark, table, before=batch_id)
-        current = None if previous is None else spark.read.schema(EXPORT_SCHEMA).parquet(previous)
-        commit_snapshot(merge_latest(current, batch), table, batch_id)
+        if touched := touched_buckets(batch, KEY):
+            current = read_buckets(spark, table, EXPORT_SCHEMA, batch_id, touched)
+            commit_buckets(merge_latest(current, batch), KEY, table, batch_id)
 
     return upsert
 
@@ -75,9 +76,9 @@ def start_latest_versions(
 ) -> StreamingQuery:
     """Merge each micro-batch of export rows into the current-trials table at `table`.
 
-    Each batch produces a new snapshot from the last committed one; a batch
-    replayed after a restart starts again from that same snapshot, so no row
-    is lost or applied twice.
+    Trials are kept in hash buckets, and a batch reads and rewrites only those of
+    its own trials.  A batch replayed after a restart starts again from the same
+    buckets, so no row is lost or applied twice.
     """
     stream = export_stream(spark, source, files_per_batch)
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_upsert(table))
@@ -86,10 +87,7 @@ def start_latest_versions(
 
 
 def current_trials(spark: SparkSession, table: str) -> DataFrame:
-    folder = committed_folder(spark, table)
-    if folder is None:
-        return spark.createDataFrame([], EXPORT_SCHEMA)
-    return spark.read.schema(EXPORT_SCHEMA).parquet(folder)
+    return read_buckets(spark, table, EXPORT_SCHEMA)
 
 
 def streaming_latest_versions(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,7 +31,8 @@ def last_committed(spark: SparkSession, path: str, before: int | None = None) ->
     return None if entry is None else entry[0]
 
 
-def _log(spark: SparkSession, path: str):
+def commit_log(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table's commits so far, or None before the first."""
     try:
         return spark.read.parquet(_commits(path))
     except AnalysisException:
@@ -39,7 +40,7 @@ def _log(spark: SparkSession, path: str):
 
 
 def _newest(spark: SparkSession, path: str, before: int | None = None) -> tuple[int, str] | None:
-    log = _log(spark, path)
+    log = commit_log(spark, path)
     if log is None:
         return None
     if before is not None:
@@ -55,7 +56,7 @@ def committed_folder(spark: SparkSession, path: str, before: int | None = None)
 
 
 def is_committed(spark: SparkSession, path: str, batch_id: int) -> bool:
-    log = _log(spark, path)
+    log = commit_log(spark, path)
     return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
 
