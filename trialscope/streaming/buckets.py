@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from trialscope.streaming.snapshots import commit_log
 
 # A table keeps the number it began with.  One task writes a bucket, so raise it for tables of many GB.
-BUCKETS = 32
+BUCKETS = 16
 
 
 def bucket_of(key: str) -> Column:

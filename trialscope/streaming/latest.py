@@ -61,7 +61,8 @@ def _upsert(table: str):
             return
         if touched := touched_buckets(batch, KEY):
             current = read_buckets(spark, table, EXPORT_SCHEMA, batch_id, touched)
-            commit_buckets(merge_latest(current, batch), KEY, table, batch_id)
+            merged = merge_latest(None if current.isEmpty() else current, batch)
+            commit_buckets(merged, KEY, table, batch_id)
 
     return upsert
 
