@@ -126,7 +126,8 @@ def tokenised_pieces(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer_dir).encode_special
+        known = encoder(tokenizer_dir)
+        encode = known.encode_special
         end = np.uint32(END_TOKEN).tobytes()
         documents = rows(batches)
         while some := list(islice(documents, ROWS_AT_ONCE)):
@@ -135,6 +136,7 @@ def tokenised_pieces(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
                 ids = encode(content or "") + end
                 found += ((key, i, s, n, ids[4 * s : 4 * (s + n)]) for i, (s, n) in enumerate(cut(len(ids) // 4)))
             yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row, strict=True)) for row in found], schema)
+        known.clear()  # the worker stays, and later stages need the memory
 
     schema = pa.schema(
         [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())]

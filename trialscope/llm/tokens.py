@@ -28,7 +28,7 @@ class Encoder(dict):
     unless more white space touches it, so its ids do not depend on them.
     """
 
-    MOST_WORDS, LONGEST_WORD = 100_000, 40
+    MOST_WORDS, LONGEST_WORD = 300_000, 40
 
     def __init__(self, path: str):
         with open(path, "rb") as lines:
