@@ -6,8 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialscope.plans import categories, cohorts, conditions, durations, overlap, participation, prepare, progress, quality, storage, versions
-from trialscope.streaming import conditions as current, ingest, latest, trend
+from trialscope.plans import categories, cohorts, conditions, current_trials, durations, overlap, participation, prepare, progress, quality, refresh, storage, versions
+from trialscope.streaming import conditions as current, frequent, ingest, latest, trend
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -97,6 +97,11 @@ QUERIES: dict[str, Query] = {
     "diabetes_completions_expected": progress.diabetes_completions_expected,
     "duration_intervals": progress.duration_intervals,
     "export_file_drift": progress.export_file_drift,
+    "trial_record_audit": current_trials.trial_record_audit,
+    "treatment_progress": current_trials.treatment_progress,
+    "status_counts_by_month": current_trials.status_counts_by_month,
+    "registry_file_refresh": refresh.registry_file_refresh,
+    "streaming_frequent_conditions": frequent.streaming_frequent_conditions,
     "streaming_registry_ingest": ingest.streaming_registry_ingest,
     "streaming_diabetes_trend": trend.streaming_diabetes_trend,
     "streaming_latest_versions": latest.streaming_latest_versions,

@@ -161,3 +161,29 @@ def change_log(df: DataFrame, key: str, order_col: str, cols: Sequence[str]) ->
         "old_value",
         "new_value",
     )
+
+
+def values_over_time(df: DataFrame, key: str, order_col: str, value_col: str) -> DataFrame:
+    """How many keys had each value at the end of each month, by their latest version until then.
+
+    Returns month (its first day), `value_col` and n_keys, from the month of the
+    first version to that of the last.  NULL is a value of its own.  Keys are not
+    repeated for every month: only their changes are counted, and summed up.
+    """
+    months = df.select(by_name(key).alias("key"), F.trunc(by_name(order_col), "month").alias("month"), by_name(order_col).alias("at"), by_name(value_col).alias("value"))
+    last = months.agg(F.max("month")).first()[0]
+    ends = months.groupBy("key", "month").agg(F.max_by(F.struct("value"), "at").alias("now"))
+    ends = ends.withColumn("old", F.lag("now").over(Window.partitionBy("key").orderBy("month")))
+    gained = F.struct(F.col("now.value").alias("value"), F.lit(1).alias("change"))
+    lost = F.struct(F.col("old.value").alias("value"), F.lit(-1).alias("change"))
+    steps = F.when(F.col("old").isNull(), F.array(gained)).otherwise(F.array(gained, lost))
+    changes = ends.select("month", F.inline(steps)).groupBy("month", "value").agg(F.sum("change").alias("change"))
+    in_order = Window.partitionBy("value").orderBy("month")
+    totals = changes.select(
+        "month",
+        "value",
+        F.sum("change").over(in_order).alias("n_keys"),
+        F.coalesce(F.add_months(F.lead("month").over(in_order), -1), F.lit(last).cast("date")).alias("until"),
+    ).where("n_keys > 0")
+    each_month = F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH")))
+    return totals.select(each_month.alias("month"), F.col("value").alias(value_col), "n_keys")
