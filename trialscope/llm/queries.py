@@ -17,8 +17,10 @@ from trialscope.llm import (
     ranked_search,
     similar_fingerprints,
     substrings,
+    token_files,
     warc,
 )
+from trialscope.llm.tokens import END_OF_TEXT_ID
 from trialscope.sources.tables import read_table
 
 
@@ -91,6 +93,15 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents to flat token files, then count the tokens of each from its files alone."""
+    files = token_files.write_token_files(read_table(spark, folder, "documents"), END_OF_TEXT_ID)
+    counted = token_files.document_lengths(files.select("path", "tokens"), END_OF_TEXT_ID)
+    written = files.select("path", F.posexplode("ids").alias("document", "doc_id"))
+    # Both sides grow with the documents, so neither is broadcast, however well it compresses.
+    return counted.join(written.hint("merge"), ["path", "document"]).select("doc_id", "n_tokens", "document", "start")
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     found = html_text.main_texts(read_table(spark, folder, "pages"))
