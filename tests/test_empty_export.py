@@ -43,6 +43,9 @@ def test_query_on_empty_export(spark, empty_folder, name):
         assert rows and all(r[1:5] == (0, 0, 0, 0) and r[5] is None for r in rows)
     elif name == "export_file_row_counts":
         assert rows and all(r[3] == 0 and r[4] == 0 for r in rows)
+    elif name == "registry_file_refresh":
+        # Files that are listed but hold no rows are reported too.
+        assert rows and all(r[1:] == (0, 0, 0, 0, 0) for r in rows)
     elif name == "funder_type_frequency":
         assert rows == []
     else:
