@@ -363,6 +363,33 @@ def test_unnamed_menus_and_notices_without_articles(spark):
     assert not any("Sport" in text for url, text in expected.items() if "//a/" in url)
 
 
+def test_notices_inside_most_articles_are_boilerplate(spark):
+    notice = ["Read more stories like this one", "by signing up for our letter"]
+    rng = random.Random(7)
+    own = [" ".join(rng.choices("abcdefghij", k=20)) for _ in range(12)]
+    licence = "this text may be copied by anyone who names its author"  # in five articles only
+    texts = [[text, *([licence] if i < 5 else [])] for i, text in enumerate(own)]
+    rows = [(i, f"http://h/{i}", "".join(f"<p>{t}" for t in [*text, *notice]).join(["<article>", "</article>"])) for i, text in enumerate(texts)]
+    # Copies of one article that differ in a word each are all kept whole.
+    copies = [" ".join(["the same long report on many sites"] * 5) + f" {i}" for i in range(12)]
+    rows += [(100 + i, f"http://copies/{i}", f"<article>{text}</article>") for i, text in enumerate(copies)]
+    found = html_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    expected = {i: "\n".join(text) for i, text in enumerate(texts)} | {100 + i: text for i, text in enumerate(copies)}
+    assert {r.page_id: r.text for r in found.collect()} == expected
+
+
+@pytest.mark.parametrize("part_pages", [5, 150])
+def test_hosts_compared_in_parts_give_the_same_texts(spark, monkeypatch, part_pages):
+    rng = random.Random(5)
+    notice = "this site keeps small files on your device to remember what you have read"
+    rare = "two pages in five say that they are sponsored by a reader"
+    own = [" ".join(rng.choices("abcdef", k=20)) + (f" {rare}" if i % 5 < 2 else "") for i in range(400)]
+    rows = [(i, "http://h/", f"<p>{text}<p>{notice if i % 2 else i}") for i, text in enumerate(own)]
+    monkeypatch.setattr(html_text, "PART_PAGES", part_pages)
+    found = html_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == {i: text if i % 2 else f"{text}\n{i}" for i, text in enumerate(own)}
+
+
 def test_token_files_in_blocks_of_any_size(spark, tmp_path):
     given = [3, 0, 5, 1, 7]
     ids = np.concatenate([[1] * n + [9] for n in given])[:-1].astype("<u2")

@@ -1,11 +1,11 @@
 """The main text of web pages.
 
-A page is cut into blocks of text.  Blocks inside an article are main text; menus,
-adverts, form labels and the like are not.  What neither rule settles is compared with
-the other pages of the host: the words outside articles form one stream per host,
-whose sorted suffixes put repeated passages side by side, and a long run of words
-that half of the host's pages repeat is boilerplate.  Phrases and headings that
-only some pages share stay, however many pages the host has.
+Every page is cut into blocks of text and compared with the other pages of its
+host: a suffix array over the words of all their blocks shows which passages the
+pages repeat.  Long passages on half of the pages are boilerplate.  Tags say what is
+an article and what is a menu, an advert, a form label and the like.  Since copies
+of an article are still its text, an article only loses whole blocks that many
+different articles repeat, such as a notice below each of them.
 """
 
 from __future__ import annotations
@@ -13,19 +13,17 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trialscope.llm.shared import checkpointed
-from trialscope.llm.words import covered, rows
-from trialscope.operators.lookup import bounded_broadcast
-from trialscope.session import scratch_path
+from trialscope.llm.words import covered, rows, run_hashes, word_hashes
+from trialscope.operators.lookup import bounded_broadcast, broadcast_lists
 
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>])*+)(?:>|\Z)""", re.DOTALL
@@ -55,6 +53,12 @@ FURNITURE_NAMES = COMMENT_NAMES | set(
     "site-nav site-navigation social-links".split()
 )
 RUN_WORDS = 8
+# So many pages at least must repeat a passage, outside and inside their articles.
+PAGES, ARTICLES = 2, 10
+# Hosts with more pages or characters of HTML are compared in parts of about this size.
+PART_PAGES, PART_CHARS = 1000, 16_000_000
+# Pages are dealt to parts by hash: with so many in a part, an eighth of them hold whatever half of the host's pages do.
+EVEN_PART = 100
 # CONTAINER is furniture by its name only, and NESTED an article in it.
 OUTSIDE, INSIDE, BOILERPLATE, CONTAINER, NESTED = range(5)
 
@@ -138,113 +142,172 @@ def blocks(html: str | None) -> list[tuple[str, int]]:
     return found
 
 
-def _host(url: str | None) -> str:
-    return re.sub(r"^[a-z+.-]*://([^/@]*@)?", "", (url or "").lower()).partition("/")[0]
+def _host(url: str) -> Column:
+    address = F.regexp_replace(F.lower(F.coalesce(url, F.lit(""))), "^[a-z+.-]*://([^/@]*@)?", "")
+    return F.substring_index(address, "/", 1)
 
 
-def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hashed words of each page outside its article, and those of its article, as two rows."""
     for batch in batches:
         out = []
-        for page_id, url, html in rows([batch]):
+        for host, parts, html in rows([batch]):
             found = blocks(html)
             article = [text for text, zone in found if zone == INSIDE]
-            outside = [(text, zone) for text, zone in found if zone != INSIDE]
-            out.append(
-                {
-                    "page_id": page_id,
-                    "url": url,
-                    "host": _host(url),
-                    "version": xxhash.xxh3_128_digest(repr([(text, zone == INSIDE) for text, zone in found])),
-                    "text": "\n".join(article),
-                    "outside": [text for text, _ in outside],
-                    "unsettled": [not article and zone in (OUTSIDE, NESTED) for _, zone in outside],
-                }
-            )
-        yield pa.RecordBatch.from_pylist(out, PARSED)
-
-
-PARSED = pa.schema(
+            outside = [text for text, zone in found if zone != INSIDE]
+            for texts, in_article, known_by in ((outside, False, [outside, article]), (article, True, article)):
+                if texts or not in_article:
+                    version = xxhash.xxh3_64_intdigest(repr(known_by))
+                    words = word_hashes(" ".join(texts).encode()).astype(np.uint32)
+                    out.append((host, in_article, parts, version % parts, version.to_bytes(8), words.tobytes()))
+        columns = zip(*out, strict=True) if out else [[]] * len(STREAMS)
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, STREAMS, strict=True)], schema=STREAMS)
+
+
+STREAMS = pa.schema(
     [
-        ("page_id", pa.int64()),
-        ("url", pa.string()),
         ("host", pa.string()),
+        ("in_article", pa.bool_()),
+        ("parts", pa.int64()),
+        ("part", pa.int64()),
         ("version", pa.binary()),
-        ("text", pa.string()),
-        ("outside", pa.list_(pa.string())),
-        ("unsettled", pa.list_(pa.bool_())),
+        ("words", pa.binary()),
     ]
 )
 
 
-def suffix_array(streams: DataFrame) -> DataFrame:
-    """The suffixes of each host's word streams, sorted by their first `RUN_WORDS` words.
+def suffix_ranks(words: np.ndarray) -> np.ndarray:
+    """For each suffix of `words` (32-bit numbers) its rank in the suffix array, sorted by the first `RUN_WORDS` words.
 
-    `streams` has host, version and outside, the blocks of one page.  Returns host,
-    head (those first words), version and place (the suffix's first word), in
-    parts of about equal size: the suffixes of a menu on every page of a large
-    host are spread over several parts.
+    Suffixes that share these words have the same rank.  Each round sorts by twice
+    as many words: a suffix by its own rank, then by that of the suffix behind them.
+    """
+    ranks, depth = words.astype(np.uint64), 1
+    while depth < RUN_WORDS:
+        behind = np.zeros_like(ranks)
+        behind[:-depth] = ranks[depth:]
+        pairs = ranks << np.uint64(32) | behind
+        order = np.argsort(pairs)
+        pairs = pairs[order]
+        ranks[order] = np.concatenate([[0], np.cumsum(pairs[1:] != pairs[:-1])])
+        depth *= 2
+    return ranks
+
+
+def repeated_runs(streams: list[np.ndarray], least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the runs of `RUN_WORDS` words that `least` streams or more hold, and how many do.
+
+    A longer repeat is a chain of runs, each starting one word after the last.
     """
-    words = streams.select("host", "version", F.split(F.array_join("outside", " "), " ").alias("words"))
-    places = F.sequence(F.lit(1), F.size("words") - (RUN_WORDS - 1))
-    heads = F.transform(places, lambda place: F.array_join(F.slice("words", place, RUN_WORDS), " "))
-    suffixes = words.where(F.size("words") >= RUN_WORDS).select("host", "version", F.posexplode(heads).alias("place", "head"))
-    order = ["host", "head", "version"]
-    return suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
+    streams = [words for words in streams if len(words) >= RUN_WORDS]
+    if len(streams) < least or not streams:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    words = np.concatenate(streams)
+    sizes = np.array([len(stream) for stream in streams])
+    page = np.repeat(np.arange(len(streams), dtype=np.uint64), sizes)
+    left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(words))
+    ranks = suffix_ranks(words)
+    places = np.flatnonzero(left >= RUN_WORDS)
+    places = places[np.bincount(ranks[places].astype(np.int64))[ranks[places]] >= least]
+    held = np.unique(ranks[places] << np.uint64(32) | page[places])
+    shared, holders = np.unique(held >> np.uint64(32), return_counts=True)
+    ranked, first = np.unique(ranks[places], return_index=True)
+    found = places[first[np.searchsorted(ranked, shared[holders >= least])]]
+    return run_hashes(words.astype(np.uint64), RUN_WORDS)[found], holders[holders >= least]
+
+
+def _compare(table: pa.Table) -> pa.Table:
+    """The repeated runs of one part of a host; the row without a run counts its different pages."""
+    host, in_article, parts = (table[name][0].as_py() for name in ("host", "in_article", "parts"))
+    different = dict(zip(table["version"].to_pylist(), table["words"].to_pylist(), strict=True))
+    n = len(different)
+    if parts == 1:
+        least = max(ARTICLES if in_article else PAGES, -(-n // 2))
+    else:
+        least = n // 8 if n >= EVEN_PART else 1
+    runs, holders = repeated_runs([np.frombuffer(words, np.uint32) for words in different.values()], least)
+    return pa.table(
+        {
+            "host": pa.array([host] * (len(runs) + 1), pa.string()),
+            "in_article": pa.array([in_article] * (len(runs) + 1), pa.bool_()),
+            "run": pa.array([None, *runs.view(np.int64).tolist()], pa.int64()),
+            "holders": pa.array([n, *holders.tolist()], pa.int64()),
+        }
+    )
 
 
-def repeated_places(suffixes: DataFrame, hosts: DataFrame) -> DataFrame:
-    """host, version and places: where runs start that at least `many` pages of the host share (`hosts`: host, many).
+def boilerplate(pages: DataFrame) -> DataFrame:
+    """host, in_article and runs: hashes of the runs of words that half of the host's pages repeat.
 
-    Such suffixes are neighbours in the array.  A longer repeat is a chain of
-    runs, each starting one word after the last.
+    `pages` has host and html.  Pages with the same text are one page here, and so are
+    equal articles.  Large hosts are compared in parts whose counts are added up.
     """
-    shared = suffixes.groupBy("host", "head", "version").agg(F.lit(1).alias("page")).groupBy("host", "head").count()
-    repeated = checkpointed(shared.join(bounded_broadcast(hosts), "host").where("count >= many").select("host", "head"))
-    found = suffixes.join(bounded_broadcast(repeated), ["host", "head"])
-    return found.groupBy("host", "version").agg(F.collect_list("place").alias("places"))
-
-
-def unique_runs(outside: list[str], unsettled: list[bool], places: list[int]) -> str:
-    """The unsettled blocks of a page, without the words that a repeated run covers."""
-    words = [block.split(" ") for block in outside]
-    starts = np.zeros(max(0, sum(map(len, words)) - RUN_WORDS + 1), bool)
-    starts[places] = True
-    repeated = iter(covered(starts, RUN_WORDS).tolist() if places else repeat(False))
-    left = [" ".join([word for word in block if not next(repeated)]) for block in words]
-    return "\n".join(block for block, kept in zip(left, unsettled, strict=True) if kept and block)
+    chars = F.coalesce(F.sum(F.length("html").cast("long")), F.lit(0))
+    parts = F.ceil(F.greatest(F.count("*") / PART_PAGES, chars / PART_CHARS))
+    large = pages.groupBy("host").agg(parts.alias("parts")).where("parts > 1")
+    sized = pages.join(bounded_broadcast(large), "host", "left").select("host", F.coalesce("parts", F.lit(1)).alias("parts"), "html")
+    streams = sized.mapInArrow(_streams, "host string, in_article boolean, parts long, part long, version binary, words binary")
+    found = streams.groupBy("host", "in_article", "part").applyInArrow(_compare, "host string, in_article boolean, run long, holders long")
+    counts = found.groupBy("host", "in_article", "run").agg(F.sum("holders").alias("holders"))
+    different = F.max(F.when(F.col("run").isNull(), F.col("holders"))).over(Window.partitionBy("host", "in_article"))
+    least = F.greatest(F.when(F.col("in_article"), ARTICLES).otherwise(PAGES), F.ceil(different / 2))
+    repeated = counts.withColumn("least", least).where("run IS NOT NULL AND holders >= least")
+    return repeated.groupBy("host", "in_article").agg(F.collect_list("run").alias("runs"))
+
+
+def _repeated_words(texts: list[str], runs: np.ndarray | None) -> list[np.ndarray]:
+    """For each block which of its words a repeated run covers; runs may span blocks."""
+    sizes = [text.count(" ") + 1 for text in texts]
+    marks = np.zeros(sum(sizes), bool)
+    if runs is not None and len(marks) >= RUN_WORDS:
+        words = word_hashes(" ".join(texts).encode()).astype(np.uint32)
+        marks = covered(np.isin(run_hashes(words.astype(np.uint64), RUN_WORDS), runs), RUN_WORDS)
+    return np.split(marks, np.cumsum(sizes)[:-1]) if texts else []
+
+
+def main_text(html: str | None, outside_runs: np.ndarray | None, article_runs: np.ndarray | None) -> str:
+    """The text of one page, given what its host repeats outside and inside articles."""
+    found = blocks(html)
+    article = [text for text, zone in found if zone == INSIDE]
+    if article:
+        repeated = _repeated_words(article, article_runs)
+        if 2 * sum(marks.sum() for marks in repeated) >= sum(map(len, repeated)):
+            return "\n".join(article)  # a copy of other articles
+        return "\n".join(text for text, marks in zip(article, repeated, strict=True) if not marks.all())
+    repeated = _repeated_words([text for text, _ in found], outside_runs)
+    left = [
+        " ".join([word for word, mark in zip(text.split(" "), marks.tolist(), strict=True) if not mark])
+        for (text, zone), marks in zip(found, repeated, strict=True)
+        if zone in (OUTSIDE, NESTED)
+    ]
+    return "\n".join(filter(None, left))
 
 
 @F.arrow_udf(T.StringType())
-def without_repeats(outside: pa.Array, unsettled: pa.Array, places: pa.Array) -> pa.Array:
-    pages = zip(outside, unsettled, places, strict=True)
-    return pa.array([unique_runs(texts.as_py(), kept.as_py(), at.as_py() or []) for texts, kept, at in pages], pa.string())
+def _main_texts(html: pa.Array, outside_runs: pa.Array, article_runs: pa.Array) -> pa.Array:
+    def runs(found: pa.ListScalar) -> np.ndarray | None:
+        return found.values.to_numpy().view(np.uint64) if found.is_valid else None
+
+    pages = zip(html, outside_runs, article_runs, strict=True)
+    return pa.array([main_text(page.as_py(), runs(outside), runs(article)) for page, outside, article in pages], pa.string())
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
     """page_id, url and text for each row of `pages` (page_id, url, html).
 
-    Blocks of text are joined by line breaks.  If a page marks an article, its
-    text is that; otherwise it is what menus and other furniture leave, with any
-    article inside a part that only its name calls furniture, and without runs of
-    8 or more words that half of the host's pages (two at least) have outside
-    their articles.  Runs may span blocks, as the items of a menu do.  Pages with
-    the same text and article are one page in this comparison.  A missing or empty page has an
-    empty text; repeated rows and page ids each have their own; other columns are
-    ignored; very long pages are read whole.
+    Blocks of text are joined by line breaks.  If a page marks an article, its text
+    is that, without blocks in runs of 8 or more words that half of the host's
+    articles (ten at least) have; an article of which such runs make up half is a copy
+    and stays whole.  Otherwise the text is what menus and other furniture leave, with
+    any article inside a part that only its name calls furniture, and without runs of
+    8 or more words that half of the host's pages (two at least) have outside their
+    articles.  Runs may span blocks, as the items of a menu do.  A missing or empty page
+    has an empty text; repeated rows and page ids each have their own; other columns
+    are ignored; very long pages are read whole.
     """
-    path = scratch_path(pages.sparkSession, "page-texts")
-    schema = "page_id long, url string, host string, version binary, text string, outside array<string>, unsettled array<boolean>"
-    pages.select(F.col("page_id").cast("long"), "url", "html").mapInArrow(_parse, schema).write.parquet(path)
-    parsed = pages.sparkSession.read.parquet(path)
-    asks = F.array_contains("unsettled", True)
-    versions = parsed.groupBy("host", "version").agg(F.max(asks).alias("asks"))
-    hosts = versions.groupBy("host").agg(F.greatest(F.lit(2), F.ceil(F.count("*") / 2)).alias("many"), F.max("asks").alias("asks"))
-    hosts = checkpointed(hosts.where("asks").drop("asks"))
-    streams = parsed.join(bounded_broadcast(hosts), "host").groupBy("host", "version").agg(F.first("outside").alias("outside"))
-    places = checkpointed(repeated_places(checkpointed(suffix_array(streams)), hosts))
-    unsettled = parsed.where(asks).join(places, ["host", "version"], "left")
-    return (
-        parsed.where(~asks)
-        .select("page_id", "url", "text")
-        .union(unsettled.select("page_id", "url", without_repeats("outside", "unsettled", "places").alias("text")))
-    )
+    pages = pages.select(F.col("page_id").cast("long"), "url", _host("url").alias("host"), "html")
+    repeated = checkpointed(boilerplate(pages.select("host", "html")))
+    for name, kind in (("outside_runs", ~F.col("in_article")), ("article_runs", F.col("in_article"))):
+        runs = repeated.where(kind).select("host", F.col("runs").alias(name))
+        pages = pages.join(broadcast_lists(runs, name), "host", "left")
+    return pages.select("page_id", "url", _main_texts("html", "outside_runs", "article_runs").alias("text"))
