@@ -45,14 +45,16 @@ FIELD_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, compression: str = "none") -> None:
     """Write `df` as header CSV files in the new folder `path`, keeping NULL apart from empty text.
 
     The write fails if `path` exists, so no earlier output is ever replaced.
+    `compression` is a codec of Spark's CSV writer, such as `gzip`.
     """
     (
         df.write.mode("errorifexists")
         .option("header", True)
+        .option("compression", compression)
         .option("quote", '"')
         .option("escape", '"')
         .option("emptyValue", '""')
