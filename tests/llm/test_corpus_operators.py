@@ -23,6 +23,7 @@ from trialscope.llm import (
     tokens,
     warc,
 )
+from trialscope.llm.shared import checkpointed
 from trialscope.operators import lookup
 
 LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
@@ -197,6 +198,18 @@ def test_quality_measures_and_limits(spark):
     assert [i for i, ok in judged.select("doc_id", "quality.kept").collect() if not ok] == [150, 151, 152]
 
 
+def test_quality_ranges_measure_each_text_once(docs, monkeypatch):
+    plans = []
+
+    def seen(df):
+        plans.append(df._jdf.queryExecution().sparkPlan().toString())
+        return checkpointed(df)
+
+    monkeypatch.setattr(quality, "checkpointed", seen)
+    quality.judge(docs)
+    assert [plan.count("ArrowEvalPython") for plan in plans] == [1]
+
+
 def test_repeated_rows_and_missing_ids(odd):
     near = near_duplicates.near_duplicates(odd).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in near) == [(0, 0, True)] * 2 + [(1, 1, True)] * 3

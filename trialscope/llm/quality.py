@@ -71,6 +71,10 @@ def text_measures(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(column) for column in values.T], MEASURES)
 
 
+# Spark copies a deterministic function into filters on its result, which would measure each text twice, in two Python workers.
+text_measures = text_measures.asNondeterministic()
+
+
 def _ratio(name: str, m: Column) -> Column:
     words = F.greatest(m["n_words"], F.lit(1))
     return {
